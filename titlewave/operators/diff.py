@@ -108,15 +108,18 @@ def bootstrap(snapshot: DataFrame) -> DataFrame:
     return snapshot.select(KEY, *PAYLOAD, F.lit(UNCHANGED).alias(FLAG))
 
 
-def apply_snapshot(state: DataFrame, snapshot: DataFrame) -> tuple[DataFrame, DataFrame]:
+def apply_snapshot(state: DataFrame, snapshot: DataFrame, snapshot_empty: bool | None = None,
+                   state_empty: bool | None = None) -> tuple[DataFrame, DataFrame]:
     """Apply one complete snapshot to the state: ``(changes, next_state)``.
 
     An empty snapshot changes nothing (it is not a deletion of everything),
-    and a snapshot loaded into an empty state flags nothing.
+    and a snapshot loaded into an empty state flags nothing. Callers that
+    already know whether either side is empty pass it and save a scan.
     """
-    if snapshot.isEmpty():
-        return state.limit(0).select(KEY, *PAYLOAD, FLAG), state
-    if state.isEmpty():
-        return state.limit(0).select(KEY, *PAYLOAD, FLAG), bootstrap(snapshot)
+    none = state.limit(0).select(KEY, *PAYLOAD, FLAG)
+    if snapshot.isEmpty() if snapshot_empty is None else snapshot_empty:
+        return none, state
+    if state.isEmpty() if state_empty is None else state_empty:
+        return none, bootstrap(snapshot)
     changes = snapshot_diff(snapshot, state)
     return changes, apply_changes(state, changes)

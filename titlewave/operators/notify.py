@@ -86,10 +86,10 @@ def fan_out(state: DataFrame, subscribers: DataFrame) -> DataFrame:
         "chat_id", KEY, FLAG)
 
 
-def ranked_pending(rendered: DataFrame, scratch: str) -> DataFrame:
+def ranked_pending(rendered: DataFrame, scratch: str, n_rows: int | None = None) -> DataFrame:
     """Pending rows numbered 1..n in sending order (flag, then key in code point order)."""
     return number_rows(rendered.withColumn("_fr", flag_rank()),
-                       [F.col("_fr").asc(), F.col(KEY).asc()], "_rank", scratch).drop("_fr")
+                       [F.col("_fr").asc(), F.col(KEY).asc()], "_rank", scratch, n_rows).drop("_fr")
 
 
 def delivery_order(state: DataFrame, subscribers: DataFrame, scratch: str) -> DataFrame:
@@ -98,7 +98,8 @@ def delivery_order(state: DataFrame, subscribers: DataFrame, scratch: str) -> Da
     Every chat receives the same pending rows, so a chat's numbering equals
     the rows' global sending rank, computed once before the fan-out.
     """
-    ranked = ranked_pending(pending(state).select(KEY, FLAG), scratch)
+    rows = pending(state).select(KEY, FLAG)
+    ranked = ranked_pending(rows, scratch, rows.count())
     pairs = pair_all(ranked, subscribers.select("chat_id"))
     return pairs.select("chat_id", KEY, FLAG, F.col("_rank").cast("int").alias("seq"))
 
@@ -131,7 +132,8 @@ def purge_tombstones(state: DataFrame, anyone_subscribed: bool) -> DataFrame:
 
 
 def notify_cycle(
-    state: DataFrame, subscribers: DataFrame, ledger: DataFrame, scratch: str
+    state: DataFrame, subscribers: DataFrame, ledger: DataFrame, scratch: str,
+    n_subscribers: int | None = None,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """One notification cycle: ``(outbox, next_state, next_ledger)``.
 
@@ -142,9 +144,9 @@ def notify_cycle(
     in one task.
     """
     subs = subscribers.select("chat_id")
-    n_subs = subs.count()
+    n_subs = subs.count() if n_subscribers is None else n_subscribers
     rendered = fingerprints(render(state))
-    ranked = ranked_pending(rendered, scratch)
+    ranked = ranked_pending(rendered, scratch, pending(state).count())
     deliveries = pair_all(ranked, subs, n_subs)
     sent_before = ledger.select("chat_id", KEY, F.col("fingerprint").alias("_last_fp"))
     marked = deliveries.join(sent_before, ["chat_id", KEY], "left").withColumn(

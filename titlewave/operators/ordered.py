@@ -101,9 +101,17 @@ def running_sum(
     ).drop(BUCKET, "_tw_v", "_tw_in", "_tw_carry")
 
 
-def number_rows(df: DataFrame, order: Sequence[Column], out: str, scratch: str) -> DataFrame:
+# Row sets up to this size are numbered by one ordered window in a single task.
+SINGLE_TASK_ROWS = 1_000_000
+
+
+def number_rows(df: DataFrame, order: Sequence[Column], out: str, scratch: str,
+                n_rows: int | None = None) -> DataFrame:
     """Add ``out``: consecutive numbers 1..n following ``order`` (a total order).
 
+    When the caller knows the row count and it is at most ``SINGLE_TASK_ROWS``,
+    one ordered window numbers the rows. Otherwise:
+
     Rows are range-partitioned and sorted by ``order``; each partition numbers
     its own rows, and a partition's offset is the count of rows in the
     partitions before it. No step gathers all rows in one task. The tagged
@@ -111,6 +119,8 @@ def number_rows(df: DataFrame, order: Sequence[Column], out: str, scratch: str)
     an executor is lost and work is redone.
     """
     order = list(order)
+    if n_rows is not None and n_rows <= SINGLE_TASK_ROWS:
+        return df.withColumn(out, F.row_number().over(Window.orderBy(*order)).cast("long"))
     tagged = (
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)

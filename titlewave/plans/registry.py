@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from titlewave.plans import catalog_jobs, change_jobs, feed_jobs, message_jobs, notify_jobs
+from titlewave.streaming import jobs as stream_jobs
 
 JOBS = {
     "delete_existing": catalog_jobs.delete_existing,
@@ -74,4 +75,8 @@ JOBS = {
     "state_conform": change_jobs.state_conform,
     "state_live_rows": change_jobs.state_live_rows,
     "edit_to_notification": notify_jobs.edit_to_notification,
+    "stream_reconcile": stream_jobs.stream_reconcile,
+    "stream_notify": stream_jobs.stream_notify,
+    "subscribe_stream": stream_jobs.subscribe_stream,
+    "replayed_state": change_jobs.replayed_state,
 }

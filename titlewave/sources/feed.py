@@ -17,12 +17,19 @@ from titlewave.schema import CORRUPT, FEED_SCHEMA, KEY, PAYLOAD, TITLE_COLUMNS
 POSITION = ["partition", "offset"]
 
 
-def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The feed as a stream of Parquet files with the declared message schema."""
+def read_feed_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+                     file_filter: str | None = None) -> DataFrame:
+    """The feed as a stream of the Parquet files in ``folder``, with the declared message schema.
+
+    ``file_filter`` is a glob on file names (for a folder that also holds other tables);
+    ``max_files_per_trigger`` bounds how many new files one micro-batch takes.
+    """
     reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    if file_filter:
+        reader = reader.option("pathGlobFilter", file_filter)
+    return reader.parquet(folder)
 
 
 def read_feed_kafka(spark: SparkSession, servers: str, topic: str, starting: str = "earliest") -> DataFrame:

@@ -30,6 +30,7 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.driver.memory", "6g")
         .config("spark.checkpoint.dir", f"{root}/checkpoints")
         .getOrCreate()
     )

@@ -35,7 +35,8 @@ def reject_reason(value: str | Column, json_col: str | Column, key_col: str | Co
 
     ``empty``: no value or zero bytes. ``malformed``: not valid UTF-8, or not one
     complete JSON object. ``missing_key``: an object whose ``show_id`` is absent
-    or null (field names are case-sensitive).
+    or null (field names are case-sensitive). A parsed key already proves the
+    text was an object, so only keyless messages are checked further.
     """
     v = F.col(value) if isinstance(value, str) else value
     j = F.col(json_col) if isinstance(json_col, str) else json_col
@@ -43,6 +44,7 @@ def reject_reason(value: str | Column, json_col: str | Column, key_col: str | Co
     return (
         F.when(v.isNull() | (F.length(v) == 0), F.lit(EMPTY))
         .when(~F.is_valid_utf8(j), F.lit(MALFORMED))
+        .when(k.isNotNull(), F.lit(None).cast("string"))
         .when(F.json_object_keys(j).isNull(), F.lit(MALFORMED))
-        .when(k.isNull(), F.lit(MISSING_KEY))
+        .otherwise(F.lit(MISSING_KEY))
     )

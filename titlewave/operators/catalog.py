@@ -125,7 +125,8 @@ def allocate_ids(catalog: DataFrame, edits: DataFrame, scratch: str, prefix: str
     funnelling the requests through one task.
     """
     m = max_id_number(catalog, prefix)
-    numbered = number_rows(id_requests(edits).select("request_id"), [F.col("request_id").asc()], "_r", scratch)
+    wanted = id_requests(edits).select("request_id")
+    numbered = number_rows(wanted, [F.col("request_id").asc()], "_r", scratch, wanted.count())
     return numbered.select("request_id", format_id(F.lit(m) + F.col("_r"), prefix).alias(KEY))
 
 

@@ -17,9 +17,10 @@ from titlewave.functions.render import fingerprint, message
 from titlewave.operators.ordered import integer_buckets, number_rows, running_sum
 from titlewave.schema import DELETED, FLAG, KEY, NEW, PENDING_FLAGS, UNCHANGED, UPDATED
 
-# Subscriber lists up to this many rows are broadcast for the fan-out;
-# larger lists are paired through a salted equi-join instead.
+# A side of the fan-out is broadcast only when its row count is checked to be
+# at most this bound (subscriber ids, or narrow pending rows).
 BROADCAST_SUBSCRIBERS = 1_000_000
+BROADCAST_ROWS = 100_000
 FAN_OUT_SALTS = 64
 
 
@@ -64,17 +65,28 @@ def has_rows(df: DataFrame) -> bool:
     return not df.isEmpty()
 
 
-def pair_all(rows: DataFrame, subscribers: DataFrame, n_subscribers: int | None = None) -> DataFrame:
+def _spread(df: DataFrame) -> DataFrame:
+    """``df`` over at least the default parallelism, so the side that streams is not one task."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
+def pair_all(rows: DataFrame, subscribers: DataFrame, n_subscribers: int | None = None,
+             n_rows: int | None = None) -> DataFrame:
     """Every row paired with every subscriber.
 
-    The output is the full product by definition. A subscriber list of
-    checked size is broadcast, so the rows are never shuffled; beyond that
-    bound each row is copied once per salt and each subscriber lands in one
-    salt, which spreads the product evenly over tasks.
+    The output is the full product by definition. The side whose checked
+    count is within its bound is broadcast and the other side streams, spread
+    over the cluster so the product is built by many tasks. When neither side
+    is small, each row is copied once per salt and each subscriber lands in
+    one salt, which spreads the product evenly over an equi-join.
     """
-    n = subscribers.count() if n_subscribers is None else n_subscribers
-    if n <= BROADCAST_SUBSCRIBERS:
-        return rows.join(F.broadcast(subscribers), how="inner")
+    n_subs = subscribers.count() if n_subscribers is None else n_subscribers
+    if n_subs <= BROADCAST_SUBSCRIBERS:
+        return _spread(rows).join(F.broadcast(subscribers), how="inner")
+    n = rows.count() if n_rows is None else n_rows
+    if n <= BROADCAST_ROWS:
+        return _spread(subscribers).join(F.broadcast(rows), how="inner")
     salted_rows = rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(FAN_OUT_SALTS - 1))))
     salted_subs = subscribers.withColumn("_salt", F.pmod(F.xxhash64("chat_id"), F.lit(FAN_OUT_SALTS)))
     return salted_rows.join(salted_subs, "_salt", "inner").drop("_salt")
@@ -99,8 +111,9 @@ def delivery_order(state: DataFrame, subscribers: DataFrame, scratch: str) -> Da
     the rows' global sending rank, computed once before the fan-out.
     """
     rows = pending(state).select(KEY, FLAG)
-    ranked = ranked_pending(rows, scratch, rows.count())
-    pairs = pair_all(ranked, subscribers.select("chat_id"))
+    n_rows = rows.count()
+    ranked = ranked_pending(rows, scratch, n_rows)
+    pairs = pair_all(ranked, subscribers.select("chat_id"), n_rows=n_rows)
     return pairs.select("chat_id", KEY, FLAG, F.col("_rank").cast("int").alias("seq"))
 
 
@@ -146,16 +159,19 @@ def notify_cycle(
     subs = subscribers.select("chat_id")
     n_subs = subs.count() if n_subscribers is None else n_subscribers
     rendered = fingerprints(render(state))
-    ranked = ranked_pending(rendered, scratch, pending(state).count())
-    deliveries = pair_all(ranked, subs, n_subs)
+    n_pending = pending(state).count()
+    ranked = ranked_pending(rendered.select(KEY, FLAG, "fingerprint"), scratch, n_pending)
+    # The fan-out carries only ids, rank and fingerprint; the text joins back at the end.
+    deliveries = pair_all(ranked, subs, n_subs, n_pending)
     sent_before = ledger.select("chat_id", KEY, F.col("fingerprint").alias("_last_fp"))
     marked = deliveries.join(sent_before, ["chat_id", KEY], "left").withColumn(
         "_dup", F.coalesce(F.col("fingerprint") == F.col("_last_fp"), F.lit(False)))
     counted = running_sum(marked, ["chat_id"], ["_rank"], integer_buckets("_rank"),
                           F.col("_dup").cast("long"), "_dups")
-    outbox = counted.filter(~F.col("_dup")).select(
-        "chat_id", (F.col("_rank") - F.col("_dups")).cast("int").alias("seq"), KEY, FLAG,
-        "message", "fingerprint")
+    sent = counted.filter(~F.col("_dup")).select(
+        "chat_id", (F.col("_rank") - F.col("_dups")).cast("int").alias("seq"), KEY, FLAG, "fingerprint")
+    outbox = sent.join(rendered.select(KEY, "message"), KEY, "inner").select(
+        "chat_id", "seq", KEY, FLAG, "message", "fingerprint")
     anyone = n_subs > 0
     nxt_state = purge_tombstones(acknowledge(state, anyone), anyone)
     nxt_ledger = next_ledger(ledger, deliveries)

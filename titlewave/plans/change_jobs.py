@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from titlewave.operators import diff, history
 from titlewave.plans import common
 from titlewave.schema import DELETED, FLAG, KEY, PAYLOAD
+from titlewave.session import materialize
 from titlewave.sources.state import create_state_table, live_rows
 
 FIRST_SNAPSHOT = 1
@@ -59,7 +60,10 @@ def bootstrap_state(spark: SparkSession, tables: str, snapshot_id: int = FIRST_S
     """Load a snapshot into a new, empty state table without flagging changes."""
     folder = common.out_folder(spark, "bootstrap_state", out)
     empty = create_state_table(spark, f"{folder}/state-empty")
-    _, loaded = diff.apply_snapshot(empty, common.snapshot(spark, tables, snapshot_id))
+    # Into a state just created empty every row loads silently; an empty
+    # snapshot simply loads nothing.
+    _, loaded = diff.apply_snapshot(empty, common.snapshot(spark, tables, snapshot_id),
+                                    snapshot_empty=False, state_empty=True)
     loaded.write.mode("errorifexists").parquet(f"{folder}/state")
     return spark.read.parquet(f"{folder}/state")
 
@@ -68,7 +72,8 @@ def state_upsert(spark: SparkSession, tables: str, snapshot_id: int = FIRST_SNAP
                  out: str | None = None) -> DataFrame:
     """The next state after applying one snapshot's diff; written to a new folder."""
     folder = common.out_folder(spark, "state_upsert", out)
-    _, nxt = diff.apply_snapshot(common.typed_state(spark, tables), common.snapshot(spark, tables, snapshot_id))
+    _, nxt = diff.apply_snapshot(common.typed_state(spark, tables), common.snapshot(spark, tables, snapshot_id),
+                                 snapshot_empty=common.snapshot_is_empty(spark, tables, snapshot_id))
     nxt.write.mode("errorifexists").parquet(f"{folder}/state")
     return spark.read.parquet(f"{folder}/state")
 
@@ -78,17 +83,22 @@ def catalog_state_diff(spark: SparkSession, tables: str) -> DataFrame:
     return diff.snapshot_diff(common.catalog(spark, tables), common.typed_state(spark, tables))
 
 
-def replay(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """``(initial_state, snapshots, change_log)`` for the whole feed."""
+def replay(spark: SparkSession, tables: str, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(initial_state, snapshots, change_log)`` for the whole feed.
+
+    The snapshot table is written once to ``folder``: the replay reads it as
+    the current and as the previous snapshot, and parsing the feed is the
+    costly part.
+    """
     state = common.typed_state(spark, tables)
-    titles = common.all_snapshots(spark, tables)
+    titles = materialize(common.all_snapshots(spark, tables), f"{folder}/snapshots")
     return state, titles, history.change_log(state, titles)
 
 
 def feed_change_log(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Every change caused by replaying all snapshots in order; written partitioned by snapshot."""
     folder = common.out_folder(spark, "feed_change_log", out)
-    _, _, log = replay(spark, tables)
+    _, _, log = replay(spark, tables, folder)
     log.write.mode("errorifexists").partitionBy("snapshot_id").parquet(f"{folder}/changes")
     got = spark.read.parquet(f"{folder}/changes")
     return got.select(F.col("snapshot_id").cast("long").alias("snapshot_id"), KEY, *PAYLOAD, FLAG)
@@ -97,8 +107,9 @@ def feed_change_log(spark: SparkSession, tables: str, out: str | None = None) ->
 def replayed_state(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """The state after the last snapshot of the feed, computed set-based."""
     folder = common.out_folder(spark, "replayed_state", out)
-    state, titles, _ = replay(spark, tables)
+    state = common.typed_state(spark, tables)
     log = feed_change_log(spark, tables, f"{folder}/log")
+    titles = spark.read.parquet(f"{folder}/log/snapshots")
     final = history.final_state(state, log, titles)
     final.write.mode("errorifexists").parquet(f"{folder}/state")
     return spark.read.parquet(f"{folder}/state")

@@ -33,12 +33,16 @@ def typed_state(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def feed(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "title_feed")
+    return feed_src.balanced(read_table(spark, tables, "title_feed"))
 
 
 def messages(spark: SparkSession, tables: str) -> DataFrame:
-    """One row per distinct feed message (exact replays removed)."""
-    return feed_src.distinct_messages(feed(spark, tables))
+    """One row per distinct feed message (exact replays removed).
+
+    The de-duplication shuffle already spreads the messages, so the scan is
+    not rebalanced first.
+    """
+    return feed_src.distinct_messages(read_table(spark, tables, "title_feed"))
 
 
 def records(spark: SparkSession, tables: str) -> DataFrame:
@@ -61,6 +65,14 @@ def snapshot(spark: SparkSession, tables: str, snapshot_id: int) -> DataFrame:
     return snapshot_titles(typed_records(spark, tables, dedup=False), snapshot_id)
 
 
+def snapshot_is_empty(spark: SparkSession, tables: str, snapshot_id: int) -> bool:
+    """Whether a snapshot has no records; stops at the first record found."""
+    from pyspark.sql import functions as F
+
+    recs = feed_src.records(read_table(spark, tables, "title_feed"))
+    return recs.filter(F.col("snapshot_id") == F.lit(snapshot_id)).isEmpty()
+
+
 def all_snapshots(spark: SparkSession, tables: str) -> DataFrame:
     return snapshot_titles(typed_records(spark, tables, dedup=False))
 

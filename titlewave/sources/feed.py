@@ -49,6 +49,18 @@ def read_feed_kafka(spark: SparkSession, servers: str, topic: str, starting: str
                       stamp.cast("string").cast("bigint").alias("snapshot_id"))
 
 
+def balanced(feed: DataFrame) -> DataFrame:
+    """The feed spread over at least the session's default parallelism.
+
+    JSON parsing is the costly per-message step. A feed stored in fewer
+    scan splits than there are cores (one large file with one row group,
+    say) would parse in a few tasks; such an input is spread round-robin
+    first. A feed of many files already has enough splits and is left as is.
+    """
+    target = feed.sparkSession.sparkContext.defaultParallelism
+    return feed.repartition(target) if feed.rdd.getNumPartitions() < target else feed
+
+
 def decode(feed: DataFrame) -> DataFrame:
     """Message text with its position and snapshot stamp; one row per input row.
 
@@ -73,7 +85,11 @@ def classify(feed: DataFrame) -> DataFrame:
     Adds the twelve wire fields (year as int), ``corrupt`` (the year was not a
     JSON integer) and ``reason`` (``empty``, ``malformed`` or ``missing_key``).
     """
-    parsed = feed.withColumn("json", decode_text("value")).withColumn("_rec", parse_record("json"))
+    # The parse is the costly step. Producing it through a one-row explode keeps
+    # it in its own operator: filters on the parsed fields cannot be pushed
+    # beneath it, so each message is parsed once, after any rebalancing.
+    parsed = feed.withColumn("json", decode_text("value")).withColumn(
+        "_rec", F.explode(F.array(parse_record("json"))))
     reason = reject_reason("value", "json", F.col("_rec").getField(KEY))
     return parsed.select(
         "*",

@@ -165,3 +165,30 @@ def test_getlatest_matches_brute_force(spark):
         earlier = [m for m in log if m.sent_at < u.received_at]
         want = max(earlier, key=lambda m: m.seq).message if earlier else "No update for now"
         assert got[u.update_id] == want
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_published_snapshot_parses_back_to_the_catalog(spark, folder):
+    from titlewave.schema import FEED_SCHEMA, TITLE_COLUMNS
+    from titlewave.sources import catalog as cat_src
+    from titlewave.sources import feed as feed_src
+    cat = common.catalog(spark, tables(folder))
+    msgs = cat_src.publish_messages(cat, 13)
+    as_feed = msgs.select(F.lit("titles").alias("topic"), F.lit(0).alias("partition"),
+                          F.monotonically_increasing_id().alias("offset"),
+                          F.current_timestamp().alias("timestamp"), F.col("key").cast("binary").alias("key"),
+                          F.col("value").cast("binary").alias("value"), "snapshot_id")
+    back = feed_src.conform_records(feed_src.records(as_feed.select(*FEED_SCHEMA.names)))
+    assert rows_of(back.select(*TITLE_COLUMNS).collect()) == rows_of(cat.collect())
+
+
+def test_import_csv_round_trip(spark, tmp_path):
+    from titlewave.sources import catalog as cat_src
+    from titlewave.sources.tables import read_table
+    raw = read_table(spark, tables("odd"), "title_import")
+    path = str(tmp_path / "import.csv")
+    (raw.coalesce(1).write.option("header", True).option("quote", '"').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
+    back = cat_src.read_import_csv(spark, path)
+    assert rows_of(back.collect()) == rows_of(raw.collect())

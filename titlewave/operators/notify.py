@@ -66,9 +66,12 @@ def has_rows(df: DataFrame) -> bool:
 
 
 def _spread(df: DataFrame) -> DataFrame:
-    """``df`` over at least the default parallelism, so the side that streams is not one task."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    """``df`` spread over the default parallelism, so the side that streams is not one task.
+
+    The streamed side is narrow and far smaller than the product it feeds, so
+    one round-robin shuffle of it is cheap next to building the product.
+    """
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
 
 
 def pair_all(rows: DataFrame, subscribers: DataFrame, n_subscribers: int | None = None,

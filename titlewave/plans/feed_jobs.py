@@ -36,8 +36,11 @@ def feed_conform(spark: SparkSession, tables: str) -> DataFrame:
 
 def feed_batch_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Messages, records, rejects and distinct keys per snapshot."""
-    classified = feed_src.classify(common.messages(spark, tables))
-    return feed_ops.batch_counts(classified)
+    # Copies of a message classify alike, so messages are classified where they
+    # are read and only the narrow result is shuffled to remove replays.
+    classified = feed_src.classify(common.feed(spark, tables)).select(
+        "topic", "partition", "offset", "snapshot_id", "reason", "show_id")
+    return feed_ops.batch_counts(classified.dropDuplicates(["topic", "partition", "offset"]))
 
 
 def feed_dedup_latest(spark: SparkSession, tables: str) -> DataFrame:

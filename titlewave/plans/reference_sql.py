@@ -356,6 +356,12 @@ TITLE_CHANGE_HISTORY = (
     "min(snapshot_id) AS first_snapshot, max(snapshot_id) AS last_snapshot, arg_max(logg, snapshot_id) AS last_logg "
     "FROM log GROUP BY show_id"
 )
+REPLAYED_STATE = (
+    f"WITH {_REPLAY}, latest AS (SELECT * FROM (SELECT log.*, row_number() OVER (PARTITION BY show_id "
+    "ORDER BY snapshot_id DESC) AS rn FROM log) WHERE rn = 1) "
+    f"SELECT {_cols('t')}, t.logg FROM state_typed t WHERE t.show_id NOT IN (SELECT show_id FROM latest) "
+    f"UNION ALL SELECT {_cols('l')}, l.logg FROM latest l"
+)
 TOMBSTONE_REPORT = (
     "SELECT s.show_id, s.title, EXISTS (SELECT 1 FROM title_catalog c WHERE c.show_id = s.show_id) AS in_catalog "
     "FROM title_state s WHERE s.logg = 'deleted'"
@@ -435,6 +441,23 @@ PURGE_TOMBSTONES = (
     "SELECT * FROM title_state WHERE NOT (" + _ANYONE + " AND logg IS NOT DISTINCT FROM 'deleted')"
 )
 
+_EDIT_NOTIFY = (
+    f"WITH {_EDIT_FINAL}, {STATE_TYPED}, {LIVE}, snap AS (SELECT * FROM edited), "
+    f"d AS ({SNAPSHOT_DIFF_BODY}), "
+    f"st AS (SELECT {_cols('t')}, t.logg FROM state_typed t WHERE t.show_id NOT IN (SELECT show_id FROM d) "
+    f"UNION ALL SELECT {_cols('d')}, d.logg FROM d), "
+    "pend AS (SELECT * FROM st WHERE logg IN ('new data', 'updated', 'deleted')), "
+    f"{SUBSCRIBERS}, "
+    f"fp AS (SELECT show_id, logg, {_RANK} AS fr, {_message()} AS message FROM pend), "
+    "fp2 AS (SELECT *, sha256(message) AS fingerprint FROM fp), "
+    "deliv AS (SELECT s.chat_id, f.* FROM subs s CROSS JOIN fp2 f), "
+    "sent AS (SELECT d.* FROM deliv d WHERE NOT EXISTS (SELECT 1 FROM sent_ledger l WHERE l.chat_id = d.chat_id "
+    "AND l.show_id = d.show_id AND l.fingerprint = d.fingerprint)) "
+    "SELECT chat_id, CAST(row_number() OVER (PARTITION BY chat_id ORDER BY fr, show_id) AS INTEGER) AS seq, "
+    "show_id, logg, message, fingerprint FROM sent"
+)
+EDIT_TO_NOTIFICATION = _EDIT_NOTIFY
+
 # --- message history, subscribers, bot -------------------------------------------------------------
 
 SUPPRESS_REPEATS = (
@@ -468,6 +491,10 @@ SUBSCRIBE = (
     f"WITH {_PRESSES} SELECT update_id, chat_id, CASE WHEN n = 1 AND chat_id NOT IN (SELECT chat_id FROM subs) "
     "THEN 'subscribed' ELSE 'already_subscribed' END AS outcome FROM pr"
 )
+SUBSCRIBE_STREAM = (
+    f"WITH {SUBSCRIBERS} SELECT chat_id FROM subs UNION "
+    "SELECT chat_id FROM bot_updates WHERE callback_data = 'AGREE'"
+)
 SUBSCRIBERS_SAVE = (
     f"WITH {_PRESSES} SELECT DISTINCT CAST(chat_id AS VARCHAR) AS line FROM "
     "(SELECT chat_id FROM subs UNION SELECT chat_id FROM pr)"
@@ -513,6 +540,9 @@ BY_QUERY = {
     "change_counts": CHANGE_COUNTS,
     "title_change_history": TITLE_CHANGE_HISTORY,
     "tombstone_report": TOMBSTONE_REPORT,
+    "replayed_state": REPLAYED_STATE,
+    "stream_reconcile": REPLAYED_STATE,
+    "subscribe_stream": SUBSCRIBE_STREAM,
     "feed_parse": FEED_PARSE,
     "feed_rejects": FEED_REJECTS,
     "feed_conform": FEED_CONFORM,
@@ -528,6 +558,7 @@ BY_QUERY = {
     "delivery_order": DELIVERY_ORDER,
     "suppress_sent": SUPPRESS_SENT,
     "notify_cycle": NOTIFY_CYCLE,
+    "edit_to_notification": EDIT_TO_NOTIFICATION,
     "acknowledge": ACKNOWLEDGE,
     "purge_tombstones": PURGE_TOMBSTONES,
     "suppress_repeats": SUPPRESS_REPEATS,

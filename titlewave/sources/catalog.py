@@ -12,13 +12,26 @@ from titlewave.schema import KEY, PAYLOAD, TITLE_COLUMNS
 IMPORT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in TITLE_COLUMNS])
 
 
+# Marker the reader maps to null. Only an unquoted empty field produces it, so a
+# quoted empty field ("") stays an empty string instead of becoming null too.
+_CSV_NULL = "\u0000"
+
+
 def read_import_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The raw import file: a header line, quoted fields, embedded newlines, all text."""
+    """The raw import file: a header line, quoted fields, embedded newlines, all text.
+
+    Text is kept exactly (no trimming); an empty field is null and a quoted
+    empty field is the empty string.
+    """
     return (spark.read.schema(IMPORT_SCHEMA)
             .option("header", True)
             .option("multiLine", True)
             .option("quote", '"')
             .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .option("nullValue", _CSV_NULL)
+            .option("emptyValue", "")
             .option("mode", "PERMISSIVE")
             .csv(path))
 

@@ -289,3 +289,8 @@ def test_subscriber_lines(spark, tmp_path):
     path = str(tmp_path / "saved")
     subs_src.save(subs_src.chat_ids(lines), path)
     assert sorted(r.chat_id for r in subs_src.chat_ids(subs_src.read_lines(spark, path)).collect()) == [-7, 12, 4412]
+
+
+def test_missing_subscriber_table_is_an_empty_list(spark, tmp_path):
+    from titlewave.plans import common
+    assert common.subscribers(spark, str(tmp_path)).count() == 0

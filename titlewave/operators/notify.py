@@ -61,10 +61,6 @@ def fingerprints(rendered: DataFrame) -> DataFrame:
     return rendered.withColumn("fingerprint", fingerprint("message"))
 
 
-def has_rows(df: DataFrame) -> bool:
-    return not df.isEmpty()
-
-
 def _spread(df: DataFrame) -> DataFrame:
     """``df`` spread over the default parallelism, so the side that streams is not one task.
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from titlewave.session import run_folder
 from titlewave.sources import feed as feed_src
@@ -67,8 +69,6 @@ def snapshot(spark: SparkSession, tables: str, snapshot_id: int) -> DataFrame:
 
 def snapshot_is_empty(spark: SparkSession, tables: str, snapshot_id: int) -> bool:
     """Whether a snapshot has no records; stops at the first record found."""
-    from pyspark.sql import functions as F
-
     recs = feed_src.records(read_table(spark, tables, "title_feed"))
     return recs.filter(F.col("snapshot_id") == F.lit(snapshot_id)).isEmpty()
 
@@ -78,7 +78,13 @@ def all_snapshots(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def subscriber_lines(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "subscriber_file").select("line")
+    """Lines of the saved subscriber list; a missing list is an empty one."""
+    try:
+        return read_table(spark, tables, "subscriber_file").select("line")
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return spark.createDataFrame([], "line string")
+        raise
 
 
 def subscribers(spark: SparkSession, tables: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from titlewave.functions.conform import parse_date, parse_int
-from titlewave.schema import DELETED, FLAG, KEY, PAYLOAD, TYPED_STATE_SCHEMA
+from titlewave.schema import DELETED, FLAG, KEY, PAYLOAD, STATE_COLUMNS, TYPED_STATE_SCHEMA
 
 
 def conform_state(text_state: DataFrame) -> DataFrame:
@@ -45,6 +45,4 @@ def create_state_table(spark: SparkSession, path: str) -> DataFrame:
 
 def state_as_text(typed_state: DataFrame) -> DataFrame:
     """Typed state back in the stored text layout (dates as ``yyyy-MM-dd``)."""
-    from titlewave.schema import STATE_COLUMNS
-
     return typed_state.select(*[F.col(c).cast("string").alias(c) for c in STATE_COLUMNS])

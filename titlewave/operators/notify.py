@@ -122,10 +122,22 @@ def suppress_sent(deliveries: DataFrame, ledger: DataFrame) -> DataFrame:
                            ["chat_id", KEY, "fingerprint"], "left_anti")
 
 
-def next_ledger(ledger: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The ledger with each delivery's fingerprint replacing older ones per chat and key."""
+def next_ledger(ledger: DataFrame, deliveries: DataFrame, n_titles: int | None = None) -> DataFrame:
+    """The ledger with each delivery's fingerprint replacing older ones per chat and key.
+
+    With ``n_titles``, the checked number of distinct titles among the
+    deliveries, at most ``BROADCAST_ROWS``: ledger rows of other titles pass
+    through a broadcast anti-join untouched, and only the slice of touched
+    titles is merged with the deliveries, so the large ledger is not shuffled.
+    """
     d = deliveries.select("chat_id", KEY, "fingerprint")
-    return ledger.select("chat_id", KEY, "fingerprint").join(d, ["chat_id", KEY], "left_anti").unionByName(d)
+    old = ledger.select("chat_id", KEY, "fingerprint")
+    if n_titles is None or n_titles > BROADCAST_ROWS:
+        return old.join(d, ["chat_id", KEY], "left_anti").unionByName(d)
+    titles = F.broadcast(d.select(KEY).distinct())
+    untouched = old.join(titles, KEY, "left_anti")
+    touched = old.join(titles, KEY, "left_semi").join(d, ["chat_id", KEY], "left_anti")
+    return untouched.unionByName(touched).unionByName(d)
 
 
 def acknowledge(state: DataFrame, anyone_subscribed: bool) -> DataFrame:
@@ -162,7 +174,14 @@ def notify_cycle(
     ranked = ranked_pending(rendered.select(KEY, FLAG, "fingerprint"), scratch, n_pending)
     # The fan-out carries only ids, rank and fingerprint; the text joins back at the end.
     deliveries = pair_all(ranked, subs, n_subs, n_pending)
-    sent_before = ledger.select("chat_id", KEY, F.col("fingerprint").alias("_last_fp"))
+    # Only ledger entries of pending titles can suppress anything; with a
+    # checked-small pending set that filter is a broadcast semi-join, so the
+    # growing ledger is read but never shuffled.
+    pending_keys = ranked.select(KEY)
+    if n_pending <= BROADCAST_ROWS:
+        pending_keys = F.broadcast(pending_keys)
+    relevant = ledger.join(pending_keys, KEY, "left_semi")
+    sent_before = relevant.select("chat_id", KEY, F.col("fingerprint").alias("_last_fp"))
     marked = deliveries.join(sent_before, ["chat_id", KEY], "left").withColumn(
         "_dup", F.coalesce(F.col("fingerprint") == F.col("_last_fp"), F.lit(False)))
     counted = running_sum(marked, ["chat_id"], ["_rank"], integer_buckets("_rank"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import duck_for, duck_rows, rows_of, tables
-from titlewave.plans.reference_sql import BY_QUERY
+from titlewave.plans.expected_sql import BY_QUERY
 from titlewave.plans.registry import JOBS
 
 FOLDERS = ["sf0.001", "odd"]

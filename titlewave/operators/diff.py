@@ -6,7 +6,7 @@ per key and its flag (``logg``). Rows are flagged ``new data``, ``updated`` or
 
 The default rules compare null-safely (a change to or from null is a change)
 and diff against live rows only, so a tombstone is never deleted twice and a
-returning title is new. ``compat=True`` keeps the original rules instead: a
+returning title is new. ``compat=True`` selects the compatibility rules instead: a
 null on either side hides a change, and tombstones count as stored rows.
 
 The whole diff is one full outer equi-join on the key, so each side is

@@ -30,7 +30,7 @@ def snapshot_diff(spark: SparkSession, tables: str, snapshot_id: int = FIRST_SNA
 
 
 def snapshot_diff_compat(spark: SparkSession, tables: str, snapshot_id: int = FIRST_SNAPSHOT) -> DataFrame:
-    """The diff under the original null-blind rules, tombstones counted as stored."""
+    """The diff in compatibility mode: null-blind comparison, tombstones counted as stored."""
     return diff.snapshot_diff(common.snapshot(spark, tables, snapshot_id),
                               common.typed_state(spark, tables), compat=True)
 

@@ -47,7 +47,7 @@ def subscriber_rejects(spark: SparkSession, tables: str) -> DataFrame:
     return subs_src.rejects(common.subscriber_lines(spark, tables))
 
 
-def subscribe_round(spark: SparkSession, tables: str, out: str | None = None) -> tuple[DataFrame, DataFrame]:
+def subscribe_batch(spark: SparkSession, tables: str, out: str | None = None) -> tuple[DataFrame, DataFrame]:
     """``(outcomes, saved_lines)``: presses processed and the grown list written as text."""
     folder = common.out_folder(spark, "subscribe", out)
     outcomes, grown = bot.subscribe(common.bot_updates(spark, tables), common.subscribers(spark, tables))
@@ -57,9 +57,9 @@ def subscribe_round(spark: SparkSession, tables: str, out: str | None = None) ->
 
 def subscribe(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Each subscribe press's outcome; the grown list is written back."""
-    return subscribe_round(spark, tables, out)[0]
+    return subscribe_batch(spark, tables, out)[0]
 
 
 def subscribers_save(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
-    """The subscriber list as written after a round of subscriptions."""
-    return subscribe_round(spark, tables, out)[1]
+    """The subscriber list as written after a batch of subscriptions."""
+    return subscribe_batch(spark, tables, out)[1]

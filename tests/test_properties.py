@@ -191,3 +191,25 @@ def test_import_csv_round_trip(spark, tmp_path):
      .option("ignoreTrailingWhiteSpace", False).csv(path))
     back = cat_src.read_import_csv(spark, path)
     assert rows_of(back.collect()) == rows_of(raw.collect())
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_allocated_ids_are_new_and_consecutive(spark, folder, tmp_path):
+    from titlewave.operators.catalog import allocate_ids
+    cat = common.catalog(spark, tables(folder))
+    got = allocate_ids(cat, common.edits(spark, tables(folder)), str(tmp_path / "ids")).collect()
+    keys = {r.show_id for r in cat.collect()}
+    numbers = sorted(int(r.show_id[1:]) for r in got)
+    assert not keys & {r.show_id for r in got}
+    assert numbers == list(range(numbers[0], numbers[0] + len(numbers))) if numbers else True
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_snapshot_rows_equal_its_distinct_keys(spark, folder):
+    from titlewave.operators.feed import batch_counts
+    from titlewave.sources import feed as feed_src
+    counts = {r.snapshot_id: r.n_keys for r in
+              batch_counts(feed_src.classify(common.messages(spark, tables(folder)))).collect()}
+    sizes = {r.snapshot_id: r[1] for r in common.all_snapshots(spark, tables(folder))
+             .groupBy("snapshot_id").count().collect()}
+    assert sizes == {k: v for k, v in counts.items() if v > 0}

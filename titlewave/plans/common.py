@@ -12,6 +12,7 @@ from titlewave.sources import subscribers as subs_src
 from titlewave.sources.state import conform_state
 from titlewave.sources.tables import read_table
 from titlewave.operators.feed import snapshot_titles
+from titlewave.schema import FEED_SCHEMA
 
 
 def out_folder(spark: SparkSession, name: str, out: str | None) -> str:
@@ -34,8 +35,13 @@ def typed_state(spark: SparkSession, tables: str) -> DataFrame:
     return conform_state(text_state(spark, tables))
 
 
+def raw_feed(spark: SparkSession, tables: str) -> DataFrame:
+    """The feed table read with the declared broker message schema."""
+    return spark.read.schema(FEED_SCHEMA).parquet(f"{tables.rstrip('/')}/title_feed.parquet")
+
+
 def feed(spark: SparkSession, tables: str) -> DataFrame:
-    return feed_src.balanced(read_table(spark, tables, "title_feed"))
+    return feed_src.balanced(raw_feed(spark, tables))
 
 
 def messages(spark: SparkSession, tables: str) -> DataFrame:
@@ -44,7 +50,7 @@ def messages(spark: SparkSession, tables: str) -> DataFrame:
     The de-duplication shuffle already spreads the messages, so the scan is
     not rebalanced first.
     """
-    return feed_src.distinct_messages(read_table(spark, tables, "title_feed"))
+    return feed_src.distinct_messages(raw_feed(spark, tables))
 
 
 def records(spark: SparkSession, tables: str) -> DataFrame:
@@ -69,7 +75,7 @@ def snapshot(spark: SparkSession, tables: str, snapshot_id: int) -> DataFrame:
 
 def snapshot_is_empty(spark: SparkSession, tables: str, snapshot_id: int) -> bool:
     """Whether a snapshot has no records; stops at the first record found."""
-    recs = feed_src.records(read_table(spark, tables, "title_feed"))
+    recs = feed_src.records(raw_feed(spark, tables))
     return recs.filter(F.col("snapshot_id") == F.lit(snapshot_id)).isEmpty()
 
 

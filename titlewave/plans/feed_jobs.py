@@ -7,13 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from titlewave.operators import feed as feed_ops
 from titlewave.plans import common
 from titlewave.sources import feed as feed_src
-from titlewave.schema import FEED_SCHEMA
 
 
 def feed_decode(spark: SparkSession, tables: str) -> DataFrame:
     """Every feed row as message text with its position and snapshot stamp."""
-    raw = spark.read.schema(FEED_SCHEMA).parquet(f"{tables.rstrip('/')}/title_feed.parquet")
-    return feed_src.decode(raw)
+    return feed_src.decode(common.raw_feed(spark, tables))
 
 
 def feed_parse(spark: SparkSession, tables: str) -> DataFrame:

@@ -65,7 +65,7 @@ def shingle_sets(block: codes.Block, words: int) -> list[np.ndarray]:
         if last - first >= words:
             sets.append(np.unique(rolled[first : last - words + 1]))
         else:  # the whole short text is one shingle
-            whole = np.zeros(last > first, np.uint64)
+            whole = np.zeros(int(last > first), np.uint64)
             for number in numbers[first:last]:
                 whole = codes.mix(whole + number)
             sets.append(whole)

@@ -26,8 +26,6 @@ from pyspark.sql import functions as F
 
 #: Vectors and queries in one block.
 VECTOR_BLOCK, QUERY_BLOCK = 16384, 512
-#: Pairs measured exactly at a time.
-MEASURED = 1 << 16
 #: Standard deviations that the error bound allows.
 BOUND = 2.0
 SEED = 11
@@ -95,19 +93,18 @@ def _nearest(k: int):
                 measured[np.isneginf(np.take_along_axis(guess, first, 1))] = -np.inf
                 least = (measured.min(1) - 1e-5 * np.abs(measured.min(1))).astype(np.float32)
                 off += guess
-                who, what = np.nonzero((off >= least[:, None]) & (guess > -np.inf))
-                scores = np.concatenate([
-                    np.einsum("ij,ij->i", queries[who[i : i + MEASURED]], vectors[what[i : i + MEASURED]])
-                    for i in range(0, len(who) + 1, MEASURED)
-                ])
-                order = np.lexsort((ids[what], -scores, who))
-                who, what, scores = who[order], what[order], scores[order]
-                rank = np.arange(len(who)) - np.searchsorted(who, who)
-                kept = rank < k
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(asked[who[kept]]), pa.array(ids[what[kept]]), pa.array(scores[kept])],
-                    ["query_id", "vec_id", "score"],
-                )
+                able = (off >= least[:, None]) & (guess > -np.inf)
+                found = []
+                for query, vector, few in zip(asked, queries, able):
+                    some = np.flatnonzero(few)
+                    scores = np.einsum("ij,j->i", vectors[some], vector)
+                    if len(some) > k:
+                        best = scores >= -np.partition(-scores, k - 1)[k - 1]
+                        some, scores = some[best], scores[best]
+                    order = np.lexsort((ids[some], -scores))[:k]
+                    found.append((np.full(len(order), query), ids[some[order]], scores[order]))
+                columns = [pa.array(np.concatenate(column)) for column in zip(*found)]
+                yield pa.RecordBatch.from_arrays(columns, ["query_id", "vec_id", "score"])
 
     return search
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from titlewave.llm import chain, codes
+from titlewave.llm.samples import labelled_texts
 
 KEYWORDS = ("password", "passwd", "secret", "token", "api_key", "apikey")
 ASSIGN = re.compile(
@@ -161,8 +162,7 @@ def _windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> Model:
     """Train the tagger on a bounded sample: texts with something like a secret, and as many others."""
     marked = F.col("text").rlike(f"AKIA[A-Z0-9]{{14}}|[0-9a-f]{{16}}|(?i)({'|'.join(KEYWORDS)})[\"']? *[:=]")
-    known = docs.where("text is not null").select("text", marked.alias("marked"), F.xxhash64("doc_id", "text").alias("place"))
-    sample = known.where("marked").orderBy("place").limit(documents).union(known.where("not marked").orderBy("place").limit(documents))
+    sample = labelled_texts(docs, docs.select("doc_id", marked.cast("int").alias("label")), documents)
     found = sample.select("text").mapInArrow(_windows, "rows binary, tags binary").toArrow()
     size = 2 * WINDOW + 1
     if found.num_rows:

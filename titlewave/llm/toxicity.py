@@ -35,6 +35,8 @@ PAIR_BITS = 21
 DISCOUNT = 10.0
 #: A class's count speaks for it only beyond this multiple of the rate among all documents.
 MARGIN = 3.0
+#: Share of toxic texts assumed at most for that rate.
+RARE = 0.1
 
 
 class Model(NamedTuple):
@@ -108,6 +110,7 @@ def _excess(counts: list[np.ndarray], toxic_share: float, discount: float) -> li
     little more frequent in one class, such as those of one language, says nothing.
     """
     totals = [max(n.sum(), 1) for n in counts]
+    toxic_share = min(toxic_share, RARE)  # else no toxic word could exceed the rate that it sets itself
     rate = (1 - toxic_share) * counts[0] / totals[0] + toxic_share * counts[1] / totals[1]
     return [np.maximum(n - discount - MARGIN * total * rate, 0) for n, total in zip(counts, totals)]
 

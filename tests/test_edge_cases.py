@@ -7,11 +7,14 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from titlewave.functions import wire
 from titlewave.functions.ids import id_number, id_sort_key
 from titlewave.operators import bot, catalog, diff, messages, mutations, notify
+from titlewave.plans import common
 from titlewave.schema import PAYLOAD, TYPED_STATE_SCHEMA, TYPED_TITLE_SCHEMA
 from titlewave.sources import feed as feed_src
 from titlewave.sources import subscribers as subs_src
+from tests.conftest import tables
 
 
 def _title(key, title="A", director="X", **kw):
@@ -294,3 +297,20 @@ def test_subscriber_lines(spark, tmp_path):
 def test_missing_subscriber_table_is_an_empty_list(spark, tmp_path):
     from titlewave.plans import common
     assert common.subscribers(spark, str(tmp_path)).count() == 0
+
+
+def test_an_empty_snapshot_deletes_nothing(spark):
+    state = common.typed_state(spark, tables("sf0.001"))
+    empty = state.limit(0)
+    assert diff.detect_deletes(empty, state).isEmpty()
+    assert diff.snapshot_diff(empty, state).isEmpty()
+
+
+def test_only_one_whole_json_object_is_a_record(spark):
+    # made-up messages: junk behind an object, two objects, single quotes, a list, a keyless object
+    texts = ['{"show_id":"s1"}', '{"show_id":"s1"} trailing', '{"show_id":"s1"} {"show_id":"s2"}', "{'show_id':'s1'}",
+             '[{"show_id":"s1"}]', '{"title":"x"} junk', '{"title":"x"}']
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").withColumn("v", F.col("t").cast("binary"))
+    parsed = rows.withColumn("key", wire.parse_record("t")["show_id"])
+    reasons = [r[0] for r in parsed.orderBy("i").select(wire.reject_reason("v", "t", "key")).collect()]
+    assert reasons == [None, *[wire.MALFORMED] * 5, wire.MISSING_KEY]

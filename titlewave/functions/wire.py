@@ -27,7 +27,8 @@ def parse_record(json_col: str | Column) -> Column:
     ``_corrupt_record``.
     """
     col = F.col(json_col) if isinstance(json_col, str) else json_col
-    return F.from_json(col, WIRE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.from_json(col, WIRE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, **strict})
 
 
 def reject_reason(value: str | Column, json_col: str | Column, key_col: str | Column) -> Column:
@@ -35,16 +36,18 @@ def reject_reason(value: str | Column, json_col: str | Column, key_col: str | Co
 
     ``empty``: no value or zero bytes. ``malformed``: not valid UTF-8, or not one
     complete JSON object. ``missing_key``: an object whose ``show_id`` is absent
-    or null (field names are case-sensitive). A parsed key already proves the
-    text was an object, so only keyless messages are checked further.
+    or null (field names are case-sensitive). The parser stops after the first
+    object, so text behind it shows only when the whole is read as a list of one.
     """
     v = F.col(value) if isinstance(value, str) else value
     j = F.col(json_col) if isinstance(json_col, str) else json_col
     k = F.col(key_col) if isinstance(key_col, str) else key_col
+    one_value = F.json_array_length(F.concat(F.lit("["), j, F.lit("]"))) == 1
     return (
         F.when(v.isNull() | (F.length(v) == 0), F.lit(EMPTY))
         .when(~F.is_valid_utf8(j), F.lit(MALFORMED))
+        .when(~F.coalesce(one_value, F.lit(False)), F.lit(MALFORMED))
         .when(k.isNotNull(), F.lit(None).cast("string"))
-        .when(F.json_object_keys(j).isNull(), F.lit(MALFORMED))
+        .when(F.json_object_keys(j).isNull() | F.try_parse_json(j).isNull(), F.lit(MALFORMED))
         .otherwise(F.lit(MISSING_KEY))
     )

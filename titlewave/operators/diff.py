@@ -62,9 +62,20 @@ def diff_joined(snapshot: DataFrame, stored: DataFrame, keys: list[str], compat:
     return j.select(*keys, *[pick.getField(c).alias(c) for c in PAYLOAD], FLAG)
 
 
-def snapshot_diff(snapshot: DataFrame, state: DataFrame, compat: bool = False) -> DataFrame:
-    """Flag each changed key: snapshot columns for new and updated rows, stored ones for deletions."""
+def _unless_empty(stored: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """The stored rows, or none when the snapshot has no rows: an empty snapshot deletes nothing."""
+    filled = snapshot.limit(1).select(F.lit(1).alias("_filled"))
+    return stored.withColumn("_filled", F.lit(1)).join(F.broadcast(filled), "_filled", "left_semi").drop("_filled")
+
+
+def snapshot_diff(snapshot: DataFrame, state: DataFrame, compat: bool = False, filled: bool = False) -> DataFrame:
+    """Flag each changed key: snapshot columns for new and updated rows, stored ones for deletions.
+
+    An empty snapshot changes nothing. Callers that know the snapshot has rows
+    say so with ``filled`` and save the check.
+    """
     stored = state if compat else live_rows(state)
+    stored = stored if filled else _unless_empty(stored, snapshot)
     return diff_joined(snapshot, stored, [KEY], compat)
 
 
@@ -74,8 +85,8 @@ def detect_inserts(snapshot: DataFrame, state: DataFrame) -> DataFrame:
 
 
 def detect_deletes(snapshot: DataFrame, state: DataFrame) -> DataFrame:
-    """Live stored rows whose key the snapshot no longer holds, with stored columns."""
-    return live_rows(state).join(snapshot.select(KEY), KEY, "left_anti").select(KEY, *PAYLOAD)
+    """Live stored rows whose key the snapshot no longer holds, with stored columns; none for an empty snapshot."""
+    return _unless_empty(live_rows(state), snapshot).join(snapshot.select(KEY), KEY, "left_anti").select(KEY, *PAYLOAD)
 
 
 def detect_updates(snapshot: DataFrame, state: DataFrame, compat: bool = False) -> DataFrame:
@@ -121,5 +132,5 @@ def apply_snapshot(state: DataFrame, snapshot: DataFrame, snapshot_empty: bool |
         return none, state
     if state.isEmpty() if state_empty is None else state_empty:
         return none, bootstrap(snapshot)
-    changes = snapshot_diff(snapshot, state)
+    changes = snapshot_diff(snapshot, state, filled=True)
     return changes, apply_changes(state, changes)

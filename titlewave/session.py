@@ -25,6 +25,8 @@ def work_root(spark: SparkSession) -> str:
             configured = None
     if configured:
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     app = spark.sparkContext.applicationId
     if app not in _LOCAL_ROOTS:
         root = tempfile.mkdtemp(prefix="titlewave-")

@@ -69,7 +69,7 @@ def natural_sort(catalog: DataFrame, scratch: str) -> DataFrame:
     return numbered.select("position", KEY, "sort_key")
 
 
-def page(catalog: DataFrame, page_no: int = 0, size: int = 100, scratch: str | None = None) -> DataFrame:
+def page(catalog: DataFrame, page_no: int, size: int, scratch: str) -> DataFrame:
     """One page of the catalog in natural order: position, id, title and type.
 
     A negative page or a size below 1 is an error.
@@ -80,7 +80,7 @@ def page(catalog: DataFrame, page_no: int = 0, size: int = 100, scratch: str | N
         raise ValueError(f"size must be at least 1, got {size}")
     start = page_no * size
     keyed = with_sort_key(catalog.select(KEY, "title", "type"))
-    if start + size <= TOP_K_PAGE_LIMIT or scratch is None:
+    if start + size <= TOP_K_PAGE_LIMIT:
         top = keyed.orderBy(*natural_order()).offset(start).limit(size)
         # The page is at most ``size`` rows, so numbering it in one partition is cheap.
         w = Window.orderBy(*natural_order())
@@ -126,7 +126,7 @@ def allocate_ids(catalog: DataFrame, edits: DataFrame, scratch: str, prefix: str
     """
     m = max_id_number(catalog, prefix)
     wanted = id_requests(edits).select("request_id")
-    numbered = number_rows(wanted, [F.col("request_id").asc()], "_r", scratch, wanted.count())
+    numbered = number_rows(wanted, [F.col("request_id").asc()], "_r", scratch)
     return numbered.select("request_id", format_id(F.lit(m) + F.col("_r"), prefix).alias(KEY))
 
 

@@ -7,6 +7,8 @@ inside each input partition before anything is shuffled.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -90,3 +92,27 @@ def approx_key_counts(recs: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct keys per snapshot (HyperLogLog++, relative error ``rsd``)."""
     return recs.groupBy("snapshot_id").agg(
         F.approx_count_distinct(KEY, rsd).cast("double").alias("approx_keys"))
+
+
+def late_records(classified: DataFrame, grace: dt.timedelta) -> DataFrame:
+    """Records that a stream would miss if it applied each snapshot ``grace`` after the next one began.
+
+    ``classified`` holds one row per message, rejects included: they count for
+    the times. ``missed`` tells that no record of the key came in time.
+    ``arrival_batch`` is the newest snapshot begun when the record came. The last
+    snapshot is applied at the end of the feed, so nothing is late for it.
+    """
+    starts = classified.groupBy("snapshot_id").agg(F.min("timestamp").alias("_start"))
+    after = Window.orderBy(F.col("snapshot_id").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    applied = starts.select("snapshot_id", (F.min("_start").over(after) + F.lit(grace)).alias("_applied"))
+    recs = classified.where("reason is null").join(F.broadcast(applied), "snapshot_id").withColumn(
+        "_late", F.coalesce(F.col("timestamp") > F.col("_applied"), F.lit(False)))
+    late = recs.where("_late").select("partition", "offset", "snapshot_id", KEY, "timestamp")
+    timely = recs.where("not _late").select("snapshot_id", KEY).distinct().withColumn("_timely", F.lit(True))
+    # One row per snapshot: which snapshots had begun by a given time is a lookup in a short list.
+    begun = starts.agg(F.collect_list(F.struct("snapshot_id", "_start")).alias("_begun"))
+    newest = F.array_max(F.transform(F.filter("_begun", lambda s: s["_start"] <= F.col("timestamp")),
+                                     lambda s: s["snapshot_id"]))
+    return (late.join(timely, ["snapshot_id", KEY], "left").join(F.broadcast(begun))
+            .select("partition", "offset", "snapshot_id", KEY, newest.alias("arrival_batch"),
+                    F.col("_timely").isNull().alias("missed")))

@@ -10,18 +10,20 @@ delivered deletions from the state.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from titlewave.functions.render import fingerprint, message
 from titlewave.operators.ordered import integer_buckets, number_rows, running_sum
 from titlewave.schema import DELETED, FLAG, KEY, NEW, PENDING_FLAGS, UNCHANGED, UPDATED
 
-# A side of the fan-out is broadcast only when its row count is checked to be
-# at most this bound (subscriber ids, or narrow pending rows).
+# A table is broadcast only when it is counted, or measured, to be within these bounds.
 BROADCAST_SUBSCRIBERS = 1_000_000
 BROADCAST_ROWS = 100_000
-FAN_OUT_SALTS = 64
+BROADCAST_TEXT_BYTES = 64 << 20
+# Messages built by one task, and the longest run of them made from one row.
+ROWS_PER_TASK = 1_000_000
+RUN_ROWS = 16_384
 
 
 def pending(state: DataFrame) -> DataFrame:
@@ -38,8 +40,8 @@ def flag_rank(c: str | Column = FLAG) -> Column:
 def buckets(state: DataFrame) -> DataFrame:
     """One row per pending flag: the number of distinct keys and the keys in code point order.
 
-    The key list of a bucket is as large as the bucket; the notification cycle
-    itself never builds it and works on ``bucket_rows`` instead.
+    The key list of a bucket is as large as the bucket, so this suits reports on
+    small pending sets; the notification cycle never builds it.
     """
     return pending(state).groupBy(FLAG).agg(
         F.count_distinct(KEY).alias("n_titles"),
@@ -47,11 +49,6 @@ def buckets(state: DataFrame) -> DataFrame:
     )
 
 
-def bucket_rows(state: DataFrame) -> DataFrame:
-    """Pending rows, one per flag and key."""
-    return pending(state).dropDuplicates([FLAG, KEY])
-
-
 def render(state: DataFrame) -> DataFrame:
     """Key, flag and notification text for each pending row."""
     return pending(state).select(KEY, FLAG, message().alias("message"))
@@ -70,25 +67,20 @@ def _spread(df: DataFrame) -> DataFrame:
     return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
 
 
-def pair_all(rows: DataFrame, subscribers: DataFrame, n_subscribers: int | None = None,
-             n_rows: int | None = None) -> DataFrame:
+def pair_all(rows: DataFrame, subscribers: DataFrame, broadcast_up_to: int = BROADCAST_SUBSCRIBERS) -> DataFrame:
     """Every row paired with every subscriber.
 
-    The output is the full product by definition. The side whose checked
-    count is within its bound is broadcast and the other side streams, spread
-    over the cluster so the product is built by many tasks. When neither side
-    is small, each row is copied once per salt and each subscriber lands in
-    one salt, which spreads the product evenly over an equi-join.
+    The output is the full product by definition. Up to ``broadcast_up_to``
+    subscribers are broadcast to the spread rows. A longer list is dealt into
+    parts of at most about that size, and each row is copied once per part.
     """
-    n_subs = subscribers.count() if n_subscribers is None else n_subscribers
-    if n_subs <= BROADCAST_SUBSCRIBERS:
+    n_subs = subscribers.count()
+    if n_subs <= broadcast_up_to:
         return _spread(rows).join(F.broadcast(subscribers), how="inner")
-    n = rows.count() if n_rows is None else n_rows
-    if n <= BROADCAST_ROWS:
-        return _spread(subscribers).join(F.broadcast(rows), how="inner")
-    salted_rows = rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(FAN_OUT_SALTS - 1))))
-    salted_subs = subscribers.withColumn("_salt", F.pmod(F.xxhash64("chat_id"), F.lit(FAN_OUT_SALTS)))
-    return salted_rows.join(salted_subs, "_salt", "inner").drop("_salt")
+    parts = max(rows.sparkSession.sparkContext.defaultParallelism, -(-n_subs // broadcast_up_to))
+    copies = rows.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    dealt = subscribers.withColumn("_part", F.pmod(F.xxhash64("chat_id"), F.lit(parts)).cast("int"))
+    return copies.join(dealt, "_part", "inner").drop("_part")
 
 
 def fan_out(state: DataFrame, subscribers: DataFrame) -> DataFrame:
@@ -97,29 +89,68 @@ def fan_out(state: DataFrame, subscribers: DataFrame) -> DataFrame:
         "chat_id", KEY, FLAG)
 
 
-def ranked_pending(rendered: DataFrame, scratch: str, n_rows: int | None = None) -> DataFrame:
-    """Pending rows numbered 1..n in sending order (flag, then key in code point order)."""
-    return number_rows(rendered.withColumn("_fr", flag_rank()),
-                       [F.col("_fr").asc(), F.col(KEY).asc()], "_rank", scratch, n_rows).drop("_fr")
+def ranked_pending(rows: DataFrame, scratch: str) -> DataFrame:
+    """Pending rows with ``_rank``, their place 0..n-1 in sending order (flag, then key in code point order)."""
+    ranked = number_rows(rows.withColumn("_fr", flag_rank()), [F.col("_fr").asc(), F.col(KEY).asc()], "_rank", scratch)
+    return ranked.withColumn("_rank", F.col("_rank") - 1).drop("_fr")
 
 
-def delivery_order(state: DataFrame, subscribers: DataFrame, scratch: str) -> DataFrame:
-    """Fan-out rows numbered per chat in sending order.
+def open_runs(subscribers: DataFrame, n_rows: int, skipped: DataFrame | None, run_rows: int = RUN_ROWS) -> DataFrame:
+    """Per chat, the unbroken runs of ranks it is to receive.
 
-    Every chat receives the same pending rows, so a chat's numbering equals
-    the rows' global sending rank, computed once before the fan-out.
+    ``skipped`` holds the (``chat_id``, ``_rank``) pairs left out. Each run is one
+    row: first and last rank, and how many ranks the chat skips before it. Only
+    the skipped pairs are sorted, in bounded buckets, never the full product.
     """
-    rows = pending(state).select(KEY, FLAG)
-    n_rows = rows.count()
-    ranked = ranked_pending(rows, scratch, n_rows)
-    pairs = pair_all(ranked, subscribers.select("chat_id"), n_rows=n_rows)
-    return pairs.select("chat_id", KEY, FLAG, F.col("_rank").cast("int").alias("seq"))
+    bucket = integer_buckets("_rank", run_rows)
+    last_bucket = max(n_rows - 1, 0) // run_rows
+    marks = subscribers.select(
+        "chat_id", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(last_bucket).cast("long"))).alias("_bucket")
+    ).select("chat_id", (F.col("_bucket") * run_rows).alias("_rank"), F.lit(0).alias("_skip"))
+    if skipped is not None:
+        marks = marks.unionByName(skipped.select("chat_id", "_rank", F.lit(1).alias("_skip")))
+    counted = running_sum(marks, ["chat_id"], ["_rank", "_skip"], bucket, F.col("_skip"), "_skipped")
+    following = F.lead("_rank").over(Window.partitionBy("chat_id", bucket).orderBy("_rank", "_skip"))
+    end = F.least((bucket + 1) * run_rows, F.lit(n_rows))
+    return counted.select("chat_id", (F.col("_rank") + F.col("_skip")).alias("_from"),
+                          (F.coalesce(following, end) - 1).cast("long").alias("_to"), "_skipped").filter("_from <= _to")
+
+
+def deliver(ranked: DataFrame, subscribers: DataFrame, ledger: DataFrame | None = None,
+            broadcast_rows: int = BROADCAST_ROWS, broadcast_bytes: int = BROADCAST_TEXT_BYTES,
+            n_subscribers: int | None = None) -> DataFrame:
+    """Every ranked row for every subscriber, less what the ledger holds, numbered per chat from 1.
+
+    The rows already sent are found first, by joining the ledger with the far
+    smaller pending rows. The messages are then counted out from the remaining
+    runs of ranks, so the product is built once, already numbered, and meets the
+    message texts in a single join.
+    """
+    subs = subscribers.select("chat_id")
+    texts = [F.octet_length(c) for c, kind in ranked.dtypes if kind == "string"]
+    size = F.sum(sum((F.coalesce(t, F.lit(0)) for t in texts), F.lit(0)))
+    n_rows, n_bytes = ranked.agg(F.count(F.lit(1)), F.coalesce(size, F.lit(0))).first()
+    n_subs = subs.count() if n_subscribers is None else n_subscribers
+    skipped = None
+    if ledger is not None:
+        narrow = ranked.select(KEY, "fingerprint", "_rank")
+        sent = ledger.select("chat_id", KEY, "fingerprint").join(
+            F.broadcast(narrow) if n_rows <= broadcast_rows else narrow, [KEY, "fingerprint"])
+        listed = F.broadcast(subs) if n_subs <= BROADCAST_SUBSCRIBERS else subs
+        skipped = sent.join(listed, "chat_id", "left_semi").select("chat_id", "_rank").distinct()
+    tasks = max(ranked.sparkSession.sparkContext.defaultParallelism, -(-n_rows * n_subs // ROWS_PER_TASK))
+    runs = open_runs(subs, n_rows, skipped).repartition(tasks)
+    pairs = runs.select("chat_id", "_skipped", F.explode(F.sequence("_from", "_to")).alias("_rank"))
+    small = n_rows <= broadcast_rows and n_bytes <= broadcast_bytes
+    seq = (F.col("_rank") - F.col("_skipped") + 1).cast("int").alias("seq")
+    return pairs.join(F.broadcast(ranked) if small else ranked, "_rank").select(
+        "chat_id", seq, *[c for c in ranked.columns if c != "_rank"])
 
 
-def suppress_sent(deliveries: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Deliveries whose fingerprint is not the last one sent for that chat and key."""
-    return deliveries.join(ledger.select("chat_id", KEY, "fingerprint"),
-                           ["chat_id", KEY, "fingerprint"], "left_anti")
+def delivery_order(state: DataFrame, subscribers: DataFrame, scratch: str) -> DataFrame:
+    """Fan-out rows numbered per chat in sending order."""
+    ranked = ranked_pending(pending(state).select(KEY, FLAG), scratch)
+    return deliver(ranked, subscribers).select("chat_id", KEY, FLAG, "seq")
 
 
 def next_ledger(ledger: DataFrame, deliveries: DataFrame, n_titles: int | None = None) -> DataFrame:
@@ -155,42 +186,17 @@ def purge_tombstones(state: DataFrame, anyone_subscribed: bool) -> DataFrame:
     return state.filter(~F.col(FLAG).eqNullSafe(F.lit(DELETED)))
 
 
-def notify_cycle(
-    state: DataFrame, subscribers: DataFrame, ledger: DataFrame, scratch: str,
-    n_subscribers: int | None = None,
-) -> tuple[DataFrame, DataFrame, DataFrame]:
+def notify_cycle(state: DataFrame, subscribers: DataFrame, ledger: DataFrame,
+                 scratch: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """One notification cycle: ``(outbox, next_state, next_ledger)``.
 
-    The outbox has one row per message sent: chat id, per-chat sequence
-    number, key, flag, text and fingerprint. A chat's sequence number is the
-    row's global sending rank minus the chat's suppressed rows ranked before
-    it, computed by a bucketed running count, so no chat's deliveries gather
-    in one task.
+    The outbox has one row per message sent: chat id, per-chat sequence number,
+    key, flag, text and fingerprint. The rendered pending rows are written to
+    ``scratch`` once. A suppressed delivery already holds its fingerprint in the
+    ledger, so the sent messages alone replace entries.
     """
-    subs = subscribers.select("chat_id")
-    n_subs = subs.count() if n_subscribers is None else n_subscribers
-    rendered = fingerprints(render(state))
-    n_pending = pending(state).count()
-    ranked = ranked_pending(rendered.select(KEY, FLAG, "fingerprint"), scratch, n_pending)
-    # The fan-out carries only ids, rank and fingerprint; the text joins back at the end.
-    deliveries = pair_all(ranked, subs, n_subs, n_pending)
-    # Only ledger entries of pending titles can suppress anything; with a
-    # checked-small pending set that filter is a broadcast semi-join, so the
-    # growing ledger is read but never shuffled.
-    pending_keys = ranked.select(KEY)
-    if n_pending <= BROADCAST_ROWS:
-        pending_keys = F.broadcast(pending_keys)
-    relevant = ledger.join(pending_keys, KEY, "left_semi")
-    sent_before = relevant.select("chat_id", KEY, F.col("fingerprint").alias("_last_fp"))
-    marked = deliveries.join(sent_before, ["chat_id", KEY], "left").withColumn(
-        "_dup", F.coalesce(F.col("fingerprint") == F.col("_last_fp"), F.lit(False)))
-    counted = running_sum(marked, ["chat_id"], ["_rank"], integer_buckets("_rank"),
-                          F.col("_dup").cast("long"), "_dups")
-    sent = counted.filter(~F.col("_dup")).select(
-        "chat_id", (F.col("_rank") - F.col("_dups")).cast("int").alias("seq"), KEY, FLAG, "fingerprint")
-    outbox = sent.join(rendered.select(KEY, "message"), KEY, "inner").select(
-        "chat_id", "seq", KEY, FLAG, "message", "fingerprint")
+    ranked = ranked_pending(fingerprints(render(state)), scratch)
+    n_subs = subscribers.count()
+    outbox = deliver(ranked, subscribers, ledger, n_subscribers=n_subs).select("chat_id", "seq", KEY, FLAG, "message", "fingerprint")
     anyone = n_subs > 0
-    nxt_state = purge_tombstones(acknowledge(state, anyone), anyone)
-    nxt_ledger = next_ledger(ledger, deliveries)
-    return outbox, nxt_state, nxt_ledger
+    return outbox, purge_tombstones(acknowledge(state, anyone), anyone), next_ledger(ledger, outbox)

@@ -188,5 +188,5 @@ def snapshot_publish(spark: SparkSession, tables: str, snapshot_id: int = 13,
     """The catalog as one snapshot of keyed JSON messages; writes them to a feed folder."""
     folder = common.out_folder(spark, "snapshot_publish", out)
     msgs = cat_src.publish_messages(common.catalog(spark, tables), snapshot_id)
-    cat_src.write_messages(msgs, f"{folder}/feed")
+    cat_src.write_messages(msgs, f"{folder}/feed", f"{folder}/numbered")
     return msgs

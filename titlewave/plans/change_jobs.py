@@ -9,7 +9,7 @@ from titlewave.operators import diff, history
 from titlewave.plans import common
 from titlewave.schema import DELETED, FLAG, KEY, PAYLOAD
 from titlewave.session import materialize
-from titlewave.sources.state import create_state_table, live_rows
+from titlewave.sources.state import copy_state, create_state_table, live_rows
 
 FIRST_SNAPSHOT = 1
 
@@ -131,3 +131,19 @@ def tombstone_report(spark: SparkSession, tables: str) -> DataFrame:
     live = common.catalog(spark, tables).select(KEY, F.lit(True).alias("_in"))
     return tomb.join(live, KEY, "left").select(KEY, "title",
                                                 F.coalesce(F.col("_in"), F.lit(False)).alias("in_catalog"))
+
+
+def title_versions(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """The version history of every title across the feed replay; written as a table."""
+    folder = common.out_folder(spark, "title_versions", out)
+    log = feed_change_log(spark, tables, f"{folder}/log")
+    return materialize(history.title_versions(common.typed_state(spark, tables), log), f"{folder}/versions")
+
+
+def state_migrate(spark: SparkSession, tables: str, out: str | None = None, source_format: str = "parquet",
+                  source_options: dict[str, str] | None = None, target_format: str = "orc",
+                  target_options: dict[str, str] | None = None) -> DataFrame:
+    """The stored text state copied to another store; both are named by format and options."""
+    source = source_options or {"path": f"{tables.rstrip('/')}/title_state.parquet"}
+    target = target_options or {"path": f"{common.out_folder(spark, 'state_migrate', out)}/state"}
+    return copy_state(spark, source_format, source, target_format, target)

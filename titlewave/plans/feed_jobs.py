@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from titlewave.operators import feed as feed_ops
 from titlewave.plans import common
+from titlewave.schema import KEY
+from titlewave.session import materialize
 from titlewave.sources import feed as feed_src
 
 
@@ -66,3 +70,12 @@ def snapshot_titles(spark: SparkSession, tables: str, snapshot_id: int = 12) ->
     """The catalog as one snapshot published it."""
     return common.snapshot(spark, tables, snapshot_id)
 
+
+
+def late_snapshot_records(spark: SparkSession, tables: str, out: str | None = None,
+                          grace: dt.timedelta = dt.timedelta(seconds=20)) -> DataFrame:
+    """Records that came after a stream with a short ``grace`` had applied their snapshot."""
+    folder = common.out_folder(spark, "late_snapshot_records", out)
+    parsed = feed_src.classify(common.messages(spark, tables)).select(
+        "partition", "offset", "snapshot_id", "timestamp", KEY, "reason")
+    return feed_ops.late_records(materialize(parsed, f"{folder}/parsed"), grace)

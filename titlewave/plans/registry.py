@@ -79,4 +79,10 @@ JOBS = {
     "stream_notify": stream_jobs.stream_notify,
     "subscribe_stream": stream_jobs.subscribe_stream,
     "replayed_state": change_jobs.replayed_state,
+    "record_sent_messages": notify_jobs.record_sent_messages,
+    "title_versions": change_jobs.title_versions,
+    "state_migrate": change_jobs.state_migrate,
+    "late_snapshot_records": feed_jobs.late_snapshot_records,
+    "bot_replies": stream_jobs.bot_replies,
+    "live_notifications": stream_jobs.live_notifications,
 }

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from titlewave.functions.conform import SIGNED_DIGITS, parse_date
+from titlewave.operators.ordered import number_rows
 from titlewave.schema import KEY, PAYLOAD, TITLE_COLUMNS
 
 IMPORT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in TITLE_COLUMNS])
@@ -90,11 +91,18 @@ def publish_messages(catalog: DataFrame, snapshot_id: int) -> DataFrame:
                           F.lit(snapshot_id).cast("long").alias("snapshot_id"))
 
 
-def write_messages(messages: DataFrame, path: str) -> None:
-    """Append messages to a feed folder, one folder per snapshot."""
-    (messages.select(F.col("key").cast("binary").alias("key"),
-                     F.col("value").cast("binary").alias("value"), "snapshot_id")
-     .write.mode("append").partitionBy("snapshot_id").parquet(path))
+def write_messages(messages: DataFrame, path: str, scratch: str, topic: str = "titles", partitions: int = 6) -> None:
+    """Append messages to a feed folder in the layout that the feed readers expect.
+
+    A key always goes to the same partition. Offsets start at the snapshot id
+    times 2^32, so those of different snapshots never meet.
+    """
+    numbered = number_rows(messages, [F.col("key").asc()], "_n", scratch)
+    numbered.select(
+        F.lit(topic).alias("topic"), F.pmod(F.hash("key"), F.lit(partitions)).alias("partition"),
+        (F.shiftleft("snapshot_id", 32) + F.col("_n")).alias("offset"), F.current_timestamp().alias("timestamp"),
+        F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"), "snapshot_id",
+    ).write.mode("append").parquet(path)
 
 
 def write_messages_kafka(messages: DataFrame, servers: str, topic: str) -> None:

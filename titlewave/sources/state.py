@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from titlewave.functions.conform import parse_date, parse_int
-from titlewave.schema import DELETED, FLAG, KEY, PAYLOAD, STATE_COLUMNS, TYPED_STATE_SCHEMA
+from titlewave.schema import DELETED, FLAG, KEY, PAYLOAD, STATE_COLUMNS, TEXT_STATE_SCHEMA, TYPED_STATE_SCHEMA
 
 
 def conform_state(text_state: DataFrame) -> DataFrame:
@@ -43,6 +43,31 @@ def create_state_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def state_as_text(typed_state: DataFrame) -> DataFrame:
-    """Typed state back in the stored text layout (dates as ``yyyy-MM-dd``)."""
-    return typed_state.select(*[F.col(c).cast("string").alias(c) for c in STATE_COLUMNS])
+def _read_store(spark: SparkSession, fmt: str, options: dict[str, str]) -> DataFrame:
+    reader = spark.read.format(fmt).options(**options)
+    # Plain text formats carry no column types; guessing them would alter values.
+    if fmt in ("json", "csv", "xml"):
+        reader = reader.schema(TEXT_STATE_SCHEMA)
+    return reader.load().select(*STATE_COLUMNS)
+
+
+def _checksum(state: DataFrame):
+    """Row count and an order-free checksum that tells null from empty text."""
+    return state.agg(F.count(F.lit(1)), F.sum(F.xxhash64(
+        *[F.struct(F.col(c).isNull(), F.col(c)) for c in STATE_COLUMNS]).cast("decimal(38,0)"))).first()
+
+
+def copy_state(spark: SparkSession, source_format: str, source_options: dict[str, str],
+               target_format: str, target_options: dict[str, str]) -> DataFrame:
+    """Copy the text state between two stores and return it as read back from the target.
+
+    The target must be new: an existing one is an error, so no older row can mix
+    in and nothing is overwritten. A store that cannot keep every value (null
+    apart from empty text, say) is an error too.
+    """
+    state = _read_store(spark, source_format, source_options)
+    state.write.format(target_format).options(**target_options).mode("errorifexists").save()
+    copied = _read_store(spark, target_format, target_options)
+    if _checksum(state) != _checksum(copied):
+        raise ValueError(f"the {target_format} store did not keep every value of the state")
+    return copied

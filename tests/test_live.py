@@ -161,7 +161,7 @@ def test_late_subscriber_gets_later_snapshots_only(spark, tmp_path):
     folder, feed = tables("sf0.001"), str(tmp_path / "feed")
     common.raw_feed(spark, folder).where("snapshot_id <= 3").write.parquet(feed)
     known, updates = common.subscribers(spark, folder), common.bot_updates(spark, folder)
-    times = [r[0] for r in common.raw_feed(spark, folder).where("snapshot_id <= 3").groupBy("snapshot_id").agg(
+    times = [r[1] for r in common.raw_feed(spark, folder).where("snapshot_id <= 3").groupBy("snapshot_id").agg(
         F.max("timestamp").alias("t")).orderBy("t").collect()]
     rec, keeper = jobs.live_notifier(spark, folder, str(tmp_path / "live"))
     # Made up for the test: one new chat presses the button between the second and the third snapshot.

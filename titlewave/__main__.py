@@ -1,6 +1,6 @@
 """Command line: run one job over a folder of tables and print or save its result.
 
-    python -m titlewave <job> <tables-folder> [--show N] [--out FOLDER]
+    python -m titlewave <job> <tables-folder> [--show N] [--save FOLDER]
 """
 
 from __future__ import annotations

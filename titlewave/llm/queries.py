@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 from titlewave.llm import (
     byte_pairs,
     exact_copies,
+    filter_audit,
     language,
+    manifest,
     mixing,
     near_copies,
     nearest,
     quality,
+    repeated_lines,
     samples,
     secret_tags,
     toxicity,
@@ -123,3 +126,27 @@ def language_of_texts(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by nine tenths of their shingles of three words."""
     return near_copies.similar_groups(_table(spark, folder, "documents"), words=3, percent=90)
+
+
+def filter_audit_of_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """What each filter removes, keeps and loses, for every order of the five filters and every source."""
+    return filter_audit.audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def texts_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of every text, how many of them many documents share, and a digest of the rest."""
+    cleaned = repeated_lines.without_repeated_lines(_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's proof in the table's manifest, checked against rows of which some were altered.
+
+    Where 7 divides the checksum of the id, the row presented for checking says one
+    character too many.
+    """
+    altered = F.when(samples.fold("doc_id", 7) == 0, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    proofs = manifest.prove_rows(_table(spark, folder, "documents"), manifest.leaf_digest(n_chars=altered))
+    found = proofs.withColumn("folded_root", manifest.folded("claimed"))
+    proof = F.sha2(manifest.sibling_text().cast("binary"), 256).alias("proof_sha256")
+    return found.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))

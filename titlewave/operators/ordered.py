@@ -128,3 +128,24 @@ def number_rows(df: DataFrame, order: Sequence[Column], out: str, scratch: str)
     numbered = stable.join(F.broadcast(offsets), "_tw_part", "left")
     return numbered.withColumn(out, (F.col("_tw_off") + F.col("_tw_local")).cast("long")).drop(
         "_tw_part", "_tw_local", "_tw_off")
+
+
+def max_before(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str | Column],
+    bucket: Column,
+    value: Column,
+    out: str,
+) -> DataFrame:
+    """Add ``out``: the largest ``value`` among strictly earlier rows with the same keys, or null."""
+    keys = list(keys)
+    order = [F.col(c) if isinstance(c, str) else c for c in order]
+    d = df.withColumn(BUCKET, bucket).withColumn("_tw_v", value)
+    earlier = Window.partitionBy(*keys, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    d = d.withColumn("_tw_in", F.max("_tw_v").over(earlier))
+    tops = d.groupBy(*keys, BUCKET).agg(F.max("_tw_v").alias("_tw_top"))
+    w_b = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carry = tops.select(*keys, BUCKET, F.max("_tw_top").over(w_b).alias("_tw_carry"))
+    joined = _join_on_keys(d, carry, keys)
+    return joined.withColumn(out, F.greatest("_tw_in", "_tw_carry")).drop(BUCKET, "_tw_v", "_tw_in", "_tw_carry")

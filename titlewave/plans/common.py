@@ -83,6 +83,11 @@ def all_snapshots(spark: SparkSession, tables: str) -> DataFrame:
     return snapshot_titles(typed_records(spark, tables, dedup=False))
 
 
+def manifest(spark: SparkSession, tables: str) -> DataFrame:
+    """How many messages the publisher announces for each snapshot and partition."""
+    return read_table(spark, tables, "feed_manifest")
+
+
 def subscriber_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Lines of the saved subscriber list; a missing list is an empty one."""
     try:

@@ -58,6 +58,11 @@ def fingerprints(rendered: DataFrame) -> DataFrame:
     return rendered.withColumn("fingerprint", fingerprint("message"))
 
 
+def bucket_rows(state: DataFrame) -> DataFrame:
+    """``logg, show_id`` once for each pending flag and key, so no bucket has to fit in one row."""
+    return pending(state).select(FLAG, KEY).distinct()
+
+
 def _spread(df: DataFrame) -> DataFrame:
     """``df`` spread over the default parallelism, so the side that streams is not one task.
 

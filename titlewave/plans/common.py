@@ -112,3 +112,7 @@ def message_log(spark: SparkSession, tables: str) -> DataFrame:
 
 def bot_updates(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "bot_updates")
+
+
+def viewing_history(spark: SparkSession, tables: str) -> DataFrame:
+    return read_table(spark, tables, "viewing_history")

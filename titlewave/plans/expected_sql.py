@@ -431,6 +431,19 @@ NOTIFY_CYCLE = (
     f"WITH {_DELIVERIES} SELECT chat_id, CAST(row_number() OVER (PARTITION BY chat_id ORDER BY fr, show_id) "
     "AS INTEGER) AS seq, show_id, logg, message, fingerprint FROM sent"
 )
+BUCKET_CHANGES_LONG = f"WITH {_PENDING} SELECT DISTINCT logg, show_id FROM pend"
+_GENRES = ("genres AS (SELECT DISTINCT show_id, trim(g) AS genre FROM (SELECT show_id, unnest(string_split(listed_in, ',')) AS g "
+           "FROM title_state) WHERE trim(g) <> '')")
+PERSONALISED_NOTIFICATIONS = (
+    f"WITH {_DELIVERIES}, {_GENRES}, watched AS (SELECT DISTINCT chat_id, show_id FROM viewing_history WHERE show_id IS NOT NULL), "
+    "likes AS (SELECT DISTINCT w.chat_id, g.genre FROM watched w JOIN genres g USING (show_id)), "
+    "fits AS (SELECT DISTINCT l.chat_id, g.show_id FROM likes l JOIN genres g USING (genre)), "
+    "wanted AS (SELECT * FROM sent s WHERE s.chat_id NOT IN (SELECT chat_id FROM watched) "
+    "OR (s.chat_id, s.show_id) IN (SELECT (chat_id, show_id) FROM watched) "
+    "OR (s.logg = 'new data' AND (s.chat_id, s.show_id) IN (SELECT (chat_id, show_id) FROM fits))) "
+    "SELECT chat_id, CAST(row_number() OVER (PARTITION BY chat_id ORDER BY fr, show_id) AS INTEGER) AS seq, "
+    "show_id, logg, message, fingerprint FROM wanted"
+)
 _ANYONE = f"(SELECT count(*) > 0 FROM (WITH {SUBSCRIBERS} SELECT * FROM subs))"
 ACKNOWLEDGE = (
     "SELECT show_id, s.\"cast\", country, date_added, description, director, duration, listed_in, rating, "
@@ -501,6 +514,8 @@ SUBSCRIBERS_SAVE = (
 )
 
 BY_QUERY = {
+    "bucket_changes_long": BUCKET_CHANGES_LONG,
+    "personalised_notifications": PERSONALISED_NOTIFICATIONS,
     "catalog_list_view": CATALOG_LIST_VIEW,
     "catalog_detail_view": CATALOG_DETAIL_VIEW,
     "catalog_lookup": CATALOG_LOOKUP,

@@ -85,4 +85,9 @@ JOBS = {
     "late_snapshot_records": feed_jobs.late_snapshot_records,
     "bot_replies": stream_jobs.bot_replies,
     "live_notifications": stream_jobs.live_notifications,
+    "prompt_changes": stream_jobs.prompt_changes,
+    "prompt_notifications": stream_jobs.prompt_notifications,
+    "bucket_changes_long": notify_jobs.bucket_changes_long,
+    "personalised_notifications": notify_jobs.personalised_notifications,
+    "personalised_recommendations": notify_jobs.personalised_recommendations,
 }

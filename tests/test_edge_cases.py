@@ -309,8 +309,8 @@ def test_an_empty_snapshot_deletes_nothing(spark):
 def test_only_one_whole_json_object_is_a_record(spark):
     # made-up messages: junk behind an object, two objects, single quotes, a list, a keyless object
     texts = ['{"show_id":"s1"}', '{"show_id":"s1"} trailing', '{"show_id":"s1"} {"show_id":"s2"}', "{'show_id':'s1'}",
-             '[{"show_id":"s1"}]', '{"title":"x"} junk', '{"title":"x"}']
+             '[{"show_id":"s1"}]', '{"show_id":"s1"}] junk', '{"show_id":"s1"}} junk', '{"title":"x"} junk', '{"title":"x"}']
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").withColumn("v", F.col("t").cast("binary"))
     parsed = rows.withColumn("key", wire.parse_record("t")["show_id"])
     reasons = [r[0] for r in parsed.orderBy("i").select(wire.reject_reason("v", "t", "key")).collect()]
-    assert reasons == [None, *[wire.MALFORMED] * 5, wire.MISSING_KEY]
+    assert reasons == [None, *[wire.MALFORMED] * 7, wire.MISSING_KEY]

@@ -42,7 +42,9 @@ def reject_reason(value: str | Column, json_col: str | Column, key_col: str | Co
     v = F.col(value) if isinstance(value, str) else value
     j = F.col(json_col) if isinstance(json_col, str) else json_col
     k = F.col(key_col) if isinstance(key_col, str) else key_col
-    one_value = F.json_array_length(F.concat(F.lit("["), j, F.lit("]"))) == 1
+    # Text that closes the list early doesn't close an object, and the other way round.
+    one_value = (F.json_array_length(F.concat(F.lit("["), j, F.lit("]"))) == 1) & (
+        F.size(F.json_object_keys(F.concat(F.lit('{"value":'), j, F.lit("}")))) == 1)
     return (
         F.when(v.isNull() | (F.length(v) == 0), F.lit(EMPTY))
         .when(~F.is_valid_utf8(j), F.lit(MALFORMED))

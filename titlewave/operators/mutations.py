@@ -50,7 +50,10 @@ def _annotate(requests: DataFrame, catalog: DataFrame, eligible: Column) -> Data
     """Adds ``_eff`` (the latest eligible request for its key) and ``_present``."""
     r = requests.withColumn("_elig", eligible & F.col(KEY).isNotNull())
     latest = r.filter("_elig").groupBy(KEY).agg(F.max("request_id").alias("_latest"))
-    r = r.join(latest, KEY, "left").join(_presence(catalog), KEY, "left")
+    # Requests without a key match nothing; kept out of the joins, they can't gather in one task.
+    unnamed = r.filter(F.col(KEY).isNull())
+    r = r.filter(F.col(KEY).isNotNull()).join(latest, KEY, "left").join(_presence(catalog), KEY, "left")
+    r = r.unionByName(unnamed, allowMissingColumns=True)
     return (r.withColumn("_eff", F.col("_elig") & (F.col("request_id") == F.col("_latest")))
             .withColumn("_present", F.coalesce(F.col("_present"), F.lit(False))))
 

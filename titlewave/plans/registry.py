@@ -85,6 +85,8 @@ JOBS = {
     "late_snapshot_records": feed_jobs.late_snapshot_records,
     "bot_replies": stream_jobs.bot_replies,
     "live_notifications": stream_jobs.live_notifications,
+    "live_bot": stream_jobs.live_bot,
+    "reconcile_to_store": stream_jobs.reconcile_to_store,
     "prompt_changes": stream_jobs.prompt_changes,
     "prompt_notifications": stream_jobs.prompt_notifications,
     "bucket_changes_long": notify_jobs.bucket_changes_long,

@@ -43,7 +43,7 @@ def create_state_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _read_store(spark: SparkSession, fmt: str, options: dict[str, str]) -> DataFrame:
+def read_store(spark: SparkSession, fmt: str, options: dict[str, str]) -> DataFrame:
     reader = spark.read.format(fmt).options(**options)
     # Plain text formats carry no column types; guessing them would alter values.
     if fmt in ("json", "csv", "xml"):
@@ -51,6 +51,11 @@ def _read_store(spark: SparkSession, fmt: str, options: dict[str, str]) -> DataF
     return reader.load().select(*STATE_COLUMNS)
 
 
+def text_of(typed: DataFrame) -> DataFrame:
+    """Typed rows as stored text: dates as ``yyyy-MM-dd``, years in decimal."""
+    return typed.select(*[F.col(c).cast("string").alias(c) for c in STATE_COLUMNS])
+
+
 def _checksum(state: DataFrame):
     """Row count and an order-free checksum that tells null from empty text."""
     return state.agg(F.count(F.lit(1)), F.sum(F.xxhash64(
@@ -65,9 +70,9 @@ def copy_state(spark: SparkSession, source_format: str, source_options: dict[str
     in and nothing is overwritten. A store that cannot keep every value (null
     apart from empty text, say) is an error too.
     """
-    state = _read_store(spark, source_format, source_options)
+    state = read_store(spark, source_format, source_options)
     state.write.format(target_format).options(**target_options).mode("errorifexists").save()
-    copied = _read_store(spark, target_format, target_options)
+    copied = read_store(spark, target_format, target_options)
     if _checksum(state) != _checksum(copied):
         raise ValueError(f"the {target_format} store did not keep every value of the state")
     return copied

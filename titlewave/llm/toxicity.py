@@ -1,10 +1,12 @@
 """Toxic texts found by two language models that share their smoothing.
 
-One Kneser-Ney bigram model is counted on toxic documents and one on ordinary
-documents. Both back off from word pairs to one shared pair model, from there to
-their own single words, and at last to continuation counts gathered from every
-document. An expression that is rare everywhere, or a passage that one class happens
-to hold, therefore says little about either class. A document's score compares the
+One Kneser-Ney model is counted on toxic documents and one on ordinary documents. Both
+back off from word pairs to one shared pair model, from there to their own single words,
+and at last to the number of different words that each word follows in all documents.
+Pairs and words count once for every different context, so a passage copied a thousand
+times counts like one text. The discount follows from how many counts are 1 and 2. An
+expression that is rare everywhere, or hardly more frequent in one class than chance
+allows, says nothing about either class. A document's score compares the
 two log-likelihoods, divided by its length, through a logistic curve fitted on
 labelled documents that neither model has counted.
 
@@ -31,10 +33,10 @@ DOCUMENTS_PER_CLASS = 3000
 
 WORD_BITS = 20
 PAIR_BITS = 21
-#: Taken off every count. High, because copied passages repeat their rare words a few times.
-DISCOUNT = 10.0
-#: A class's count speaks for it only beyond this multiple of the rate among all documents.
+#: A class's count speaks for it only beyond this multiple of the rate among all documents,
 MARGIN = 3.0
+#: and by this many standard errors.
+CERTAINTY = 3.0
 #: Share of toxic texts assumed at most for that rate.
 RARE = 0.1
 
@@ -43,7 +45,7 @@ class Model(NamedTuple):
     """Tables by slot; the last axis holds the ordinary, the toxic and the shared model."""
 
     words: np.ndarray  # probability of a word without its context
-    pairs: np.ndarray  # discounted count of a word pair
+    pairs: np.ndarray  # discounted contexts of a word pair
     contexts: np.ndarray  # after a word: weights of the pair counts, then weights of the smoothing
     curve: np.ndarray  # slope for the length-normalised difference, slope for its scaled sum, offset
 
@@ -70,67 +72,103 @@ def _pair_slots(keys: np.ndarray) -> np.ndarray:
     return (codes.mix(keys.astype(np.uint64)) >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
 
 
-def _continuations(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(1 << WORD_BITS, np.int64)
+def _followed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per word, eight sketches of the words before it: each has bit ``n`` set if some hash ended in ``n`` zeros."""
+    sketch = np.zeros(2 << WORD_BITS, np.uint64)
     for block in codes.text_blocks(batches):
         slots, owner = _words(block)
         keys, second = _pairs(slots, owner)
-        distinct = np.unique((owner[second] << (2 * WORD_BITS)) | keys)
-        total += np.bincount(distinct & ((1 << WORD_BITS) - 1), minlength=len(total))
-    held = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(held, pa.int32()), pa.array(total[held])], ["slot", "n"])
+        mixed = codes.mix(keys.astype(np.uint64) + np.uint64(1))
+        part, rest = (mixed >> np.uint64(61)).astype(np.int64), mixed & np.uint64(0x7FFF) | np.uint64(0x8000)
+        zeros = np.log2((rest & (~rest + np.uint64(1))).astype(float)).astype(np.int64)
+        bits = np.uint64(1) << (part % 4 * 16 + zeros).astype(np.uint64)
+        np.bitwise_or.at(sketch, slots[second] * 2 + part // 4, bits)
+    sketch = sketch.reshape(-1, 2)
+    held = np.flatnonzero(sketch.any(1))
+    low, high = np.ascontiguousarray(sketch[held].T).view(np.int64)
+    yield pa.RecordBatch.from_arrays([pa.array(held, pa.int32()), pa.array(low), pa.array(high)], ["slot", "low", "high"])
 
 
-def continuation_counts(docs: DataFrame) -> DataFrame:
-    """``slot, n``: in how many different pairs of a document each word ends, summed over all documents."""
-    counts = docs.select("text").mapInArrow(_continuations, "slot int, n long")
-    return counts.groupBy("slot").agg(F.sum("n").alias("n"))
+def continuation_sketches(docs: DataFrame) -> DataFrame:
+    """``slot, low, high``: a sketch of the different words that stand before each word in all documents.
 
+    Sketches of parts combine bit by bit, so no pair of words is shuffled.
+    """
+    sketches = docs.select("text").mapInArrow(_followed, "slot int, low long, high long")
+    return sketches.groupBy("slot").agg(F.bit_or("low").alias("low"), F.bit_or("high").alias("high"))
+
+
+def sketched_counts(sketches: np.ndarray) -> np.ndarray:
+    """About how many different things went into each sketch; rows are its two 64-bit halves."""
+    parts = np.ascontiguousarray(sketches).view(np.uint16).astype(np.int64)
+    lowest_unset = ~parts & (parts + 1)
+    rank = np.log2(lowest_unset).mean(1)
+    return parts.shape[1] / 0.77351 * (2.0**rank - 2.0 ** (-1.75 * rank))
 
-def _class_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _class_contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in codes.text_blocks(batches):
         slots, owner = _words(block)
-        first = np.r_[True, owner[1:] != owner[:-1]][: len(slots)]
-        keys, place = np.unique(np.where(first, 0, np.roll(slots, 1) << WORD_BITS) | slots, return_inverse=True)
-        toxic = np.asarray(block.rows.column("label")).astype(bool)[owner]
-        n = [np.bincount(place[toxic == kind], minlength=len(keys)) for kind in (False, True)]
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (keys, *n)], ["pair", "ordinary", "toxic"])
+        before = [np.where(np.r_[np.full(n, -1), owner[:-n]][: len(slots)] == owner, np.roll(slots, n), 0) for n in (1, 2)]
+        toxic = np.asarray(block.rows.column("label")).astype(np.int64)[owner]
+        # Three words of 20 bits and the class share one number.
+        found = np.unique(toxic << (3 * WORD_BITS) | before[1] << (2 * WORD_BITS) | before[0] << WORD_BITS | slots)
+        yield pa.RecordBatch.from_arrays([pa.array(found)], ["words"])
 
 
 def class_counts(sample: DataFrame) -> DataFrame:
-    """``pair, ordinary, toxic``: occurrences of word pairs in labelled texts; a text's first word follows slot 0."""
-    counts = sample.select("label", "text").mapInArrow(_class_pairs, "pair long, ordinary long, toxic long")
-    return counts.groupBy("pair").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
+    """``pair, ordinary, toxic``: how many different words stand before each pair in labelled texts.
 
+    Slot 0 stands for the places before a text.
+    """
+    contexts = sample.select("label", "text").mapInArrow(_class_contexts, "words long").distinct()
+    toxic = F.shiftright("words", 3 * WORD_BITS) == 1
+    pair = F.col("words").bitwiseAND((1 << 2 * WORD_BITS) - 1).alias("pair")
+    return contexts.groupBy(pair).agg(F.count_if(~toxic).alias("ordinary"), F.count_if(toxic).alias("toxic"))
 
-def _excess(counts: list[np.ndarray], toxic_share: float, discount: float) -> list[np.ndarray]:
+
+def estimated_discount(counts: np.ndarray) -> float:
+    """Kneser and Ney's discount, from the numbers of ones and twos among the counts."""
+    ones, twos = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
+    return ones / (ones + 2 * twos) if ones else 0.5
+
+
+def _excess(counts: list[np.ndarray], toxic_share: float) -> list[np.ndarray]:
     """What each class counts beyond ``MARGIN`` times the rate among all documents, less the discount.
 
-    The rest of a count backs off: a word or passage that merely happens to be a
-    little more frequent in one class, such as those of one language, says nothing.
+    The rest of a count backs off, and all of it does where chance explains the excess: a
+    word that merely happens to be more frequent in one class, such as those of one
+    language, says nothing.
     """
     totals = [max(n.sum(), 1) for n in counts]
     toxic_share = min(toxic_share, RARE)  # else no toxic word could exceed the rate that it sets itself
     rate = (1 - toxic_share) * counts[0] / totals[0] + toxic_share * counts[1] / totals[1]
-    return [np.maximum(n - discount - MARGIN * total * rate, 0) for n, total in zip(counts, totals)]
+    found = []
+    for n, total in zip(counts, totals):
+        expected = total * rate
+        certain = n > MARGIN * expected + CERTAINTY * np.sqrt(expected + 1)
+        found.append(np.where(certain, np.maximum(n - estimated_discount(n) - MARGIN * expected, 0), 0))
+    return found
 
 
-def build_tables(pairs: pa.Table, continuations: pa.Table, toxic_share: float, discount: float) -> Model:
+def build_tables(pairs: pa.Table, continuations: pa.Table, toxic_share: float) -> Model:
     """Kneser-Ney tables of the ordinary, the toxic and the shared model."""
     size, keys = 1 << WORD_BITS, pairs["pair"].to_numpy()
     first, second, places = keys >> WORD_BITS, keys & (size - 1), _pair_slots(keys)
     continued = np.full(size, 0.5)
-    continued[continuations["slot"].to_numpy()] += continuations["n"].to_numpy()
+    sketches = np.stack([continuations["low"].to_numpy(), continuations["high"].to_numpy()], 1)
+    continued[continuations["slot"].to_numpy()] += sketched_counts(sketches)
     continued /= continued.sum()
     counts = [pairs[name].to_numpy().astype(float) for name in ("ordinary", "toxic")]
     words, contexts = np.empty((size, 2), np.float32), np.empty((size, 6), np.float32)
     table = np.zeros((1 << PAIR_BITS, 3), np.float32)
     singles = [np.bincount(second[n > 0], minlength=size) for n in counts]
-    for kind, own in enumerate(_excess(singles, toxic_share, discount)):
+    for kind, own in enumerate(_excess(singles, toxic_share)):
         own = own / max(singles[kind].sum(), 1)
         words[:, kind] = own + (1 - own.sum()) * continued
     together = sum(counts)
-    kept = [*_excess(counts, toxic_share, discount), np.maximum(together - discount, 0)]
+    often = together > CERTAINTY  # else the one other text that has a pair would hide what its words say
+    kept = [*_excess(counts, toxic_share), np.where(often, together - estimated_discount(together), 0)]
     for kind, (n, own) in enumerate(zip([*counts, together], kept)):
         follows = np.maximum(np.bincount(first, n, size), 1)
         contexts[:, kind] = 1 / follows
@@ -167,9 +205,7 @@ def fit_curve(x: np.ndarray, y: np.ndarray, toxic_share: float) -> np.ndarray:
     return beta
 
 
-def fit(
-    docs: DataFrame, labels: DataFrame, per_class: int = DOCUMENTS_PER_CLASS, discount: float = DISCOUNT
-) -> tuple[Model, float]:
+def fit(docs: DataFrame, labels: DataFrame, per_class: int = DOCUMENTS_PER_CLASS) -> tuple[Model, float]:
     """The model, and the share of toxic documents among all labels.
 
     ``labels`` holds ``doc_id, label`` (1 toxic, 0 ordinary). A fifth of the sample
@@ -179,8 +215,8 @@ def fit(
     share = labels.agg(F.avg("label")).first()[0] or 0.0
     part = F.pmod(F.xxhash64("doc_id", F.lit("curve")), F.lit(5))
     sample = labelled_texts(docs, labels, per_class).withColumn("part", part)
-    pairs, continuations = class_counts(sample.where("part > 0")).toArrow(), continuation_counts(docs).toArrow()
-    model = build_tables(pairs, continuations, share, discount)
+    pairs, continuations = class_counts(sample.where("part > 0")).toArrow(), continuation_sketches(docs).toArrow()
+    model = build_tables(pairs, continuations, share)
     shipped = spark.sparkContext.broadcast(model)
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,16 +251,14 @@ def score_blocks(
     return docs.mapInArrow(score, schema)
 
 
-def toxicity_scores(
-    docs: DataFrame, labels: DataFrame, per_class: int = DOCUMENTS_PER_CLASS, discount: float = DISCOUNT
-) -> DataFrame:
+def toxicity_scores(docs: DataFrame, labels: DataFrame, per_class: int = DOCUMENTS_PER_CLASS) -> DataFrame:
     """``doc_id, score`` for every row of ``docs``: how likely its whole text is toxic, from 0 to 1."""
 
     def emit(rows: pa.RecordBatch, scores: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
 
     docs = docs.select("doc_id", "text")
-    return score_blocks(docs, *fit(docs, labels, per_class, discount), emit, "doc_id long, score double")
+    return score_blocks(docs, *fit(docs, labels, per_class), emit, "doc_id long, score double")
 
 
 def without_toxic(
@@ -232,11 +266,10 @@ def without_toxic(
     labels: DataFrame,
     threshold: float = 0.5,
     per_class: int = DOCUMENTS_PER_CLASS,
-    discount: float = DISCOUNT,
 ) -> DataFrame:
     """The rows of ``docs`` whose score is below ``threshold``, with all their columns."""
 
     def emit(rows: pa.RecordBatch, scores: np.ndarray) -> pa.RecordBatch:
         return rows.filter(pa.array(scores < threshold))
 
-    return score_blocks(docs, *fit(docs, labels, per_class, discount), emit, docs.schema)
+    return score_blocks(docs, *fit(docs, labels, per_class), emit, docs.schema)

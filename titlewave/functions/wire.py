@@ -19,14 +19,33 @@ def decode_text(c: str | Column) -> Column:
     return col.cast("string")
 
 
+# The JSON parser rewrites numbers with a fraction or exponent (1.50 becomes 1.5). Such
+# numbers are therefore handed to it as strings that begin with this private character.
+_MARK = "\ue000"
+_SPELLED_NUMBER = r"[:\[,]\s*-?[0-9]+[.eE]"
+# What comes before the next such number: punctuation, whole strings and integers.
+_BEFORE_NUMBER = r'\G((?:[^"0-9\-]++|"(?:[^"\\]++|\\.)*+"|-?[0-9]++(?![.eE]))*+)(-?[0-9][0-9.eE+\-]*+)'
+
+
+def _mark_numbers(json: Column) -> Column:
+    marked = F.regexp_replace(json, _BEFORE_NUMBER, f'$1"{_MARK}$2"')
+    return F.when(json.rlike(_SPELLED_NUMBER) & ~F.contains(json, F.lit(_MARK)), marked).otherwise(json)
+
+
+def own_text(field: Column, json: Column) -> Column:
+    """A text field of ``parse_record`` with numbers spelled as in the message."""
+    changed = F.contains(field, F.lit(_MARK)) & ~F.contains(json, F.lit(_MARK))
+    return F.when(changed, F.regexp_replace(field, f'"?{_MARK}([0-9.eE+-]+)"?', "$1")).otherwise(field)
+
+
 def parse_record(json_col: str | Column) -> Column:
     """The message text read as one JSON object against the wire schema.
 
-    A field given a non-string JSON value keeps that value's JSON text; a year
-    that is not a JSON integer becomes null and the raw text lands in
-    ``_corrupt_record``.
+    A field given a non-string JSON value keeps that value's JSON text, once
+    ``own_text`` is applied to it; a year that is not a JSON integer becomes null and
+    the raw text lands in ``_corrupt_record``.
     """
-    col = F.col(json_col) if isinstance(json_col, str) else json_col
+    col = _mark_numbers(F.col(json_col) if isinstance(json_col, str) else json_col)
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     return F.from_json(col, WIRE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, **strict})
 

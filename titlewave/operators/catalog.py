@@ -69,15 +69,19 @@ def natural_sort(catalog: DataFrame, scratch: str) -> DataFrame:
     return numbered.select("position", KEY, "sort_key")
 
 
+def _check_page(page_no: int, size: int) -> None:
+    if page_no < 0:
+        raise ValueError(f"page must not be negative, got {page_no}")
+    if size < 1:
+        raise ValueError(f"size must be at least 1, got {size}")
+
+
 def page(catalog: DataFrame, page_no: int, size: int, scratch: str) -> DataFrame:
     """One page of the catalog in natural order: position, id, title and type.
 
     A negative page or a size below 1 is an error.
     """
-    if page_no < 0:
-        raise ValueError(f"page must not be negative, got {page_no}")
-    if size < 1:
-        raise ValueError(f"size must be at least 1, got {size}")
+    _check_page(page_no, size)
     start = page_no * size
     keyed = with_sort_key(catalog.select(KEY, "title", "type"))
     if start + size <= TOP_K_PAGE_LIMIT:
@@ -91,6 +95,24 @@ def page(catalog: DataFrame, page_no: int, size: int, scratch: str) -> DataFrame
             .select("position", KEY, "title", "type"))
 
 
+def store_in_order(catalog: DataFrame, folder: str, scratch: str) -> DataFrame:
+    """Write a version of the catalog in natural order with each title's ``position``, for reading pages of any depth.
+
+    Each file covers one range of positions. Parquet keeps the smallest and largest
+    position of every row group, so a reader skips all groups but those of its page.
+    """
+    numbered = number_rows(with_sort_key(catalog.select(*TITLE_COLUMNS)), natural_order(), "position", scratch)
+    numbered.drop("sort_key").repartitionByRange("position").sortWithinPartitions("position").write.parquet(folder)
+    return catalog.sparkSession.read.parquet(folder)
+
+
+def stored_page(in_order: DataFrame, page_no: int, size: int) -> DataFrame:
+    """One page of a catalog stored by ``store_in_order``; reads little more than the page, however deep it is."""
+    _check_page(page_no, size)
+    start = page_no * size
+    return in_order.where((F.col("position") > start) & (F.col("position") <= start + size)).select("position", KEY, "title", "type")
+
+
 def page_totals(catalog: DataFrame, size: int = 100) -> DataFrame:
     """Total rows and total pages (rounded up) for a page size."""
     if size < 1:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from titlewave.functions.render import fingerprint, message
+from titlewave.operators.membership import with_likely
 from titlewave.operators.ordered import integer_buckets, number_rows, running_sum
 from titlewave.schema import DELETED, FLAG, KEY, NEW, PENDING_FLAGS, UNCHANGED, UPDATED
 
@@ -139,8 +140,13 @@ def deliver(ranked: DataFrame, subscribers: DataFrame, ledger: DataFrame | None
     skipped = None
     if ledger is not None:
         narrow = ranked.select(KEY, "fingerprint", "_rank")
-        sent = ledger.select("chat_id", KEY, "fingerprint").join(
-            F.broadcast(narrow) if n_rows <= broadcast_rows else narrow, [KEY, "fingerprint"])
+        held = ledger.select("chat_id", KEY, "fingerprint")
+        if n_rows <= broadcast_rows:
+            sent = held.join(F.broadcast(narrow), [KEY, "fingerprint"])
+        else:
+            # Most of the ledger is about other messages; a bitmap drops it before the shuffle.
+            sent = with_likely(held, narrow, [KEY, "fingerprint"], n_rows).where("likely").drop("likely").join(
+                narrow, [KEY, "fingerprint"])
         listed = F.broadcast(subs) if n_subs <= BROADCAST_SUBSCRIBERS else subs
         skipped = sent.join(listed, "chat_id", "left_semi").select("chat_id", "_rank").distinct()
     tasks = max(ranked.sparkSession.sparkContext.defaultParallelism, -(-n_rows * n_subs // ROWS_PER_TASK))
@@ -158,18 +164,24 @@ def delivery_order(state: DataFrame, subscribers: DataFrame, scratch: str) -> Da
     return deliver(ranked, subscribers).select("chat_id", KEY, FLAG, "seq")
 
 
-def next_ledger(ledger: DataFrame, deliveries: DataFrame, n_titles: int | None = None) -> DataFrame:
+def next_ledger(ledger: DataFrame, deliveries: DataFrame, n_titles: int | None = None,
+                broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """The ledger with each delivery's fingerprint replacing older ones per chat and key.
 
     With ``n_titles``, the checked number of distinct titles among the
-    deliveries, at most ``BROADCAST_ROWS``: ledger rows of other titles pass
+    deliveries, at most ``broadcast_rows``: ledger rows of other titles pass
     through a broadcast anti-join untouched, and only the slice of touched
-    titles is merged with the deliveries, so the large ledger is not shuffled.
+    titles is merged with the deliveries, so the large ledger is not shuffled. With
+    more titles, a bitmap of them tells which rows can stay where they are.
     """
     d = deliveries.select("chat_id", KEY, "fingerprint")
     old = ledger.select("chat_id", KEY, "fingerprint")
-    if n_titles is None or n_titles > BROADCAST_ROWS:
+    if n_titles is None:
         return old.join(d, ["chat_id", KEY], "left_anti").unionByName(d)
+    if n_titles > broadcast_rows:
+        marked = with_likely(old, d, [KEY], n_titles)
+        touched = marked.where("likely").drop("likely").join(d, ["chat_id", KEY], "left_anti")
+        return marked.where("not likely").drop("likely").unionByName(touched).unionByName(d)
     titles = F.broadcast(d.select(KEY).distinct())
     untouched = old.join(titles, KEY, "left_anti")
     touched = old.join(titles, KEY, "left_semi").join(d, ["chat_id", KEY], "left_anti")

@@ -7,12 +7,12 @@ it never shuffles.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from titlewave.functions.conform import parse_date
-from titlewave.functions.wire import decode_text, parse_record, reject_reason
-from titlewave.schema import CORRUPT, FEED_SCHEMA, KEY, PAYLOAD, TITLE_COLUMNS
+from titlewave.functions.wire import decode_text, own_text, parse_record, reject_reason
+from titlewave.schema import CORRUPT, FEED_SCHEMA, KEY, TITLE_COLUMNS
 
 POSITION = ["partition", "offset"]
 
@@ -79,6 +79,21 @@ def distinct_messages(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["topic", "partition", "offset"])
 
 
+def without_replays(stream: DataFrame, within: str) -> DataFrame:
+    """A feed stream in which a message replayed by the broker comes once, also in a later micro-batch.
+
+    The positions of messages are kept for as long as ``within`` behind the newest
+    publish time. Messages older than that are dropped, so it must exceed the longest
+    delay of the feed.
+    """
+    return stream.withWatermark("timestamp", within).dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
+
+
+def _wire_field(name: str) -> Column:
+    field = F.col("_rec").getField(name)
+    return field if name == "release_year" else own_text(field, F.col("json"))
+
+
 def classify(feed: DataFrame) -> DataFrame:
     """Every message parsed, with ``reason`` null for records and set for rejects.
 
@@ -93,7 +108,7 @@ def classify(feed: DataFrame) -> DataFrame:
     reason = reject_reason("value", "json", F.col("_rec").getField(KEY))
     return parsed.select(
         "*",
-        *[F.col("_rec").getField(c).alias(c) for c in TITLE_COLUMNS],
+        *[_wire_field(c).alias(c) for c in TITLE_COLUMNS],
         F.col("_rec").getField(CORRUPT).isNotNull().alias("corrupt"),
         reason.alias("reason"),
     ).drop("_rec")
@@ -117,7 +132,3 @@ def conform_records(recs: DataFrame) -> DataFrame:
     extra = [c for c in recs.columns if c not in ["partition", "offset", "snapshot_id"] + TITLE_COLUMNS]
     typed = [parse_date(c).alias(c) if c == "date_added" else F.col(c) for c in TITLE_COLUMNS]
     return recs.select(*cols, *typed, *[F.col(c) for c in extra])
-
-
-def payload_struct() -> F.Column:
-    return F.struct(*[F.col(c) for c in PAYLOAD])

@@ -6,6 +6,11 @@ its inside, or outside. It sees the word's shape, the neighbouring words and sha
 and features of the whole file, is trained on words the patterns mark, and is decoded
 exactly (Viterbi). Words it tags that no pattern covers are reported as kind ``tagged``.
 
+In a part of the training windows everything around the secret is hidden, so that the
+model also learns what a secret looks like without a keyword beside it, and the secret is
+respelled without quotes in other usual alphabets: capitals or both cases, with digits.
+Other words with digits, such as addresses, dates and numbers, teach it what to leave alone.
+
 Spans are ``kind:start:end`` in code points, end exclusive. Null texts count as
 empty and have none. Spans of different kinds may overlap.
 """
@@ -36,10 +41,16 @@ KINDS = ("assign", "access", "hex", "tagged")
 #: Documents that hold a pattern match, and as many others, on which the tagger is trained.
 TRAINING_DOCUMENTS = 1000
 #: Words on either side of a match that are kept for training.
-WINDOW = 12
+WINDOW = 6
+#: Secrets, and other words with digits, that one text adds to the training windows at most.
+WINDOWS_PER_TEXT = 2
 
 OUTSIDE, BEGIN, INSIDE = range(3)
 SHAPES, WORDS, FILES = 1024, 4096, 8
+#: A shape is five levels of 0 to 3: length, digits, capitals, small letters, other characters.
+LEVELS = 5
+#: Levels of digits, capitals and small letters of secrets in alphabets that a corpus may not show.
+RESPELLED = ((2, 3, 0), (2, 2, 2), (2, 3, 2))
 
 
 class Model(NamedTuple):
@@ -97,13 +108,22 @@ def _indices(owner: np.ndarray, shape: np.ndarray, word: np.ndarray, file: np.nd
     return [part + offset for part, offset in zip(parts, offsets)]
 
 
+def _levels(shape: np.ndarray) -> np.ndarray:
+    """For each shape, the number of each of its levels among all levels; one more axis."""
+    return np.stack([4 * i + (shape >> 2 * (LEVELS - 1 - i) & 3) for i in range(LEVELS)], -1)
+
+
 def train(rows: np.ndarray, tags: np.ndarray, rounds: int = 150) -> tuple[np.ndarray, np.ndarray]:
     """Fit score table and moves by maximum likelihood on windows of equal length.
 
-    ``rows`` holds the feature rows by window, word and feature; ``tags`` the tags.
+    ``rows`` holds the feature rows by window, word and feature; ``tags`` the tags. The
+    levels of a word's own shape have scores of their own, so that shapes no training
+    text has are judged by what they share with others. They are added to the table.
     """
     windows, length = tags.shape
-    table, moves = np.zeros((3 * SHAPES + 2 * WORDS + FILES, 3)), np.zeros((3, 3))
+    size = 3 * SHAPES + 2 * WORDS + FILES
+    rows = np.concatenate([rows, size + _levels(rows[..., 0])], 2)
+    table, moves = np.zeros((size + 4 * LEVELS, 3)), np.zeros((3, 3))
     squares, move_squares = np.full_like(table, 1e-6), np.full_like(moves, 1e-6)
     gold, gold_moves = np.eye(3)[tags], np.zeros((3, 3))
     np.add.at(gold_moves, (tags[:, :-1], tags[:, 1:]), 1)
@@ -125,7 +145,8 @@ def train(rows: np.ndarray, tags: np.ndarray, rounds: int = 150) -> tuple[np.nda
         move_squares += move_slope**2
         table += 0.3 * slope / np.sqrt(squares)
         moves += 0.3 * move_slope / np.sqrt(move_squares)
-    return table, moves
+    table[:SHAPES] += table[size:][_levels(np.arange(SHAPES))].sum(1)
+    return table[:size], moves
 
 
 def _marked(block: codes.Block, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -141,8 +162,18 @@ def _marked(block: codes.Block, starts: np.ndarray, ends: np.ndarray) -> np.ndar
     return tags
 
 
+def _few(places: np.ndarray, owner: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """At most ``WINDOWS_PER_TEXT`` of the places in each text, different words first."""
+    again = np.ones(len(places), bool)
+    again[np.unique(owner[places] * WORDS + word[places], return_index=True)[1]] = False
+    order = np.lexsort((places, again, owner[places]))
+    sorted_owner = owner[places][order]
+    rank = np.arange(len(places)) - np.searchsorted(sorted_owner, sorted_owner)
+    return places[order][rank < WINDOWS_PER_TEXT]
+
+
 def _windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Feature rows and tags around marked words, and around one other word of each text."""
+    """Feature rows and tags around secrets, plain and with hidden neighbours, and around other words of each text."""
     size = 2 * WINDOW + 1
     for block in codes.text_blocks(batches):
         starts, ends, owner, shape, word, file = features(block)
@@ -151,10 +182,24 @@ def _windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tags = _marked(block, starts, ends)
         rows = np.stack(_indices(owner, shape, word, file), 1).astype(np.int32)
         firsts = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
-        middles = np.unique(np.r_[np.flatnonzero(tags == BEGIN), (firsts + np.r_[firsts[1:], len(owner)]) // 2])
-        at = np.clip(middles - WINDOW, 0, len(starts) - size)[:, None] + np.arange(size)
+        has_digits = shape // 64 % 4 > 0
+        secrets = _few(np.flatnonzero(tags == BEGIN), owner, word)
+        others = _few(np.flatnonzero((tags == OUTSIDE) & has_digits), owner, word)
+        middles = np.unique(np.r_[secrets, others, (firsts + np.r_[firsts[1:], len(owner)]) // 2])
+        around = lambda places: np.clip(places - WINDOW, 0, len(starts) - size)[:, None] + np.arange(size)
+        # Without neighbours, a word looks like the only one of its text.
+        alone = rows.copy()
+        alone[:, 1:5] = np.cumsum([SHAPES, SHAPES, SHAPES, WORDS])
+        parts = [(rows, middles), (alone, np.r_[secrets, others])]
+        for digits, capitals, small in RESPELLED:
+            other_alphabet = alone.copy()
+            spelled = shape & 0b1100000000 | digits << 6 | capitals << 4 | small << 2
+            other_alphabet[:, 0] = np.where(tags == OUTSIDE, shape, spelled)
+            parts.append((other_alphabet, secrets))
+        shown = np.concatenate([r[around(places)] for r, places in parts])
+        marks = np.concatenate([tags[around(places)] for _, places in parts]).astype(np.int8)
         yield pa.RecordBatch.from_arrays(
-            [pa.array([x.tobytes() for x in rows[at]], pa.binary()), pa.array([x.tobytes() for x in tags[at].astype(np.int8)], pa.binary())],
+            [pa.array([x.tobytes() for x in shown], pa.binary()), pa.array([x.tobytes() for x in marks], pa.binary())],
             ["rows", "tags"],
         )
 
@@ -205,7 +250,8 @@ def find_secrets(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> DataFr
             spans = [pattern_spans(text) for text in block.texts]
             starts, ends, owner, tags = tag_words(block, shipped.value)
             inside = np.flatnonzero(tags)
-            for i in inside[(tags[inside] == BEGIN) | (tags[inside - 1] == OUTSIDE)].tolist():
+            opens = (tags[inside] == BEGIN) | (tags[inside - 1] == OUTSIDE) | (owner[inside - 1] != owner[inside])
+            for i in inside[opens].tolist():
                 last = i
                 while last + 1 < len(tags) and tags[last + 1] == INSIDE and owner[last + 1] == owner[i]:
                     last += 1

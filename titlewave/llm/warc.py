@@ -15,6 +15,7 @@ have an empty payload. Rows that repeat the largest id of equal payloads are all
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import uuid
 import zlib
@@ -23,7 +24,7 @@ from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from titlewave.session import materialize, run_folder
@@ -39,18 +40,21 @@ INDEX = "archive string, offset long, length long, record_id string"
 
 
 class Record(NamedTuple):
+    """A record's headers by their names in lower case, and its block."""
+
     headers: dict[str, str]
     block: bytes
 
 
-def page_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
-    """One uncompressed record; a revisit holds the response's headers only."""
+def page_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str = "1970-01-01T00:00:00Z") -> bytes:
+    """One uncompressed record; a revisit holds the response's headers only. ``date`` is when the page was fetched."""
     digest = hashlib.sha1(payload).hexdigest()
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + (payload if refers_to is None else b"")
     headers = {
         "WARC-Type": "response" if refers_to is None else "revisit",
         "WARC-Record-ID": f"<urn:page:{'' if page_id is None else page_id}>",
+        "WARC-Date": date,
         "WARC-Target-URI": " ".join((url or "").split()),
         "WARC-Payload-Digest": f"sha1:{digest}",
         "Content-Type": "application/http; msgtype=response",
@@ -108,12 +112,13 @@ def read_records(file: BinaryIO) -> Iterator[tuple[Record, bytes]]:
     source = Inflated(file)
     while head := source.until(b"\r\n\r\n"):
         lines = head.decode("utf-8", "replace").split("\r\n")
-        headers = dict(line.split(": ", 1) for line in lines[1:] if ": " in line)
-        block = source.take(int(headers["Content-Length"]))
+        pairs = (line.partition(":") for line in lines[1:])
+        headers = {name.strip().lower(): value.strip() for name, colon, value in pairs if colon}
+        block = source.take(int(headers["content-length"]))
         yield Record(headers, block), head + block + source.take(4)
 
 
-def _write_whole(folder: str):
+def _write_whole(folder: str, date: str):
     """Write each task's pages as archives of a single gzip stream; returns their names."""
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,7 +135,7 @@ def _write_whole(folder: str):
                     names.append(f"pages-{uuid.uuid4().hex}.warc.gz")
                     out, packer, pages = store.open_output_stream(f"{root}/{names[-1]}", compression=None), zlib.compressobj(6, wbits=31), 0
                 page_id, url, html, refers_to = (value.as_py() for value in row)
-                out.write(packer.compress(page_record(page_id, url, (html or "").encode(), refers_to)))
+                out.write(packer.compress(page_record(page_id, url, (html or "").encode(), refers_to, date)))
                 pages += 1
         if out is not None:
             out.write(packer.flush())
@@ -140,10 +145,14 @@ def _write_whole(folder: str):
     return write
 
 
-def write_archives(pages: DataFrame, folder: str) -> DataFrame:
-    """Write ``page_id, url, html, refers_to`` below ``folder``; returns the names of the archives written."""
+def write_archives(pages: DataFrame, folder: str, date: str | None = None) -> DataFrame:
+    """Write ``page_id, url, html, refers_to`` below ``folder``; returns the names of the archives written.
+
+    ``date`` is when the pages were fetched, such as ``2026-03-05T06:00:00Z``; by default now.
+    """
+    date = date or dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     fs.FileSystem.from_uri(folder)[0].create_dir(fs.FileSystem.from_uri(folder)[1], recursive=True)
-    written = pages.select("page_id", "url", "html", "refers_to").mapInArrow(_write_whole(folder), "archive string")
+    written = pages.select("page_id", "url", "html", "refers_to").mapInArrow(_write_whole(folder, date), "archive string")
     return materialize(written, f"{folder}/written")
 
 
@@ -169,7 +178,7 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
                         packer = zlib.compressobj(6, wbits=31)
                         member = packer.compress(plain) + packer.flush()
                         out.write(member)
-                        rows.append((new, offset, len(member), record.headers["WARC-Record-ID"]))
+                        rows.append((new, offset, len(member), record.headers["warc-record-id"]))
                         index.write("\t".join(map(str, rows[-1][1:])).encode() + b"\n")
                         offset += len(member)
                 for first in range(0, len(rows), 10_000):
@@ -202,10 +211,10 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
                 (record, _), = read_records(pa.BufferReader(file.read(length)))
                 http, _, payload = record.block.partition(b"\r\n\r\n")
                 size = int(http.rpartition(b"Content-Length: ")[2])
-                kind, digest = record.headers["WARC-Type"], record.headers["WARC-Payload-Digest"].removeprefix("sha1:")
+                kind, digest = record.headers["warc-type"], record.headers["warc-payload-digest"].removeprefix("sha1:")
                 if kind == "response" and (len(payload), hashlib.sha1(payload).hexdigest()) != (size, digest):
-                    raise ValueError(f"{record.headers['WARC-Record-ID']} in {name} does not match its digest")
-                rows.append((number(record.headers["WARC-Record-ID"]), size, digest, kind, number(record.headers.get("WARC-Refers-To"))))
+                    raise ValueError(f"{record.headers['warc-record-id']} in {name} does not match its digest")
+                rows.append((number(record.headers["warc-record-id"]), size, digest, kind, number(record.headers.get("warc-refers-to"))))
             types = (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64())
             columns = zip(*rows) if rows else [()] * 5
             yield pa.RecordBatch.from_arrays(
@@ -218,18 +227,31 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
 
 
 def link_revisits(pages: DataFrame) -> DataFrame:
-    """``page_id, url, html, refers_to``: of equal payloads worth sharing, all but the largest id refer to it."""
+    """``page_id, url, html, refers_to``: of equal payloads worth sharing, all but the largest id refer to it.
+
+    Which page refers to which is worked out on ids and digests alone, and joined to the
+    pages by id, so neither short pages nor the copies of a common one gather in a task.
+    """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     large = F.octet_length(payload) >= SHARED_BYTES
     keyed = pages.select("page_id", "url", "html", F.when(large, F.sha1(payload)).alias("digest"))
-    groups = keyed.where("digest is not null").groupBy("digest").agg(F.max("page_id").alias("largest"), F.count(F.lit(1)).alias("n"))
-    linked = keyed.join(groups.where("n > 1").drop("n"), "digest", "left")
-    other = F.col("largest").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("largest"))
-    return linked.select("page_id", "url", "html", F.when(other, F.col("largest")).alias("refers_to"))
+    narrow = keyed.where("digest is not null").select("page_id", "digest")
+    groups = narrow.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n"))
+    groups = groups.where("n > 1 and refers_to is not null").drop("n")
+    revisits = narrow.join(groups, "digest").where(~F.col("page_id").eqNullSafe(F.col("refers_to"))).distinct()
+    revisits = revisits.select(F.col("page_id").alias("other_id"), F.col("digest").alias("other_digest"), "refers_to")
+    same = F.col("page_id").eqNullSafe(F.col("other_id")) & F.col("digest").eqNullSafe(F.col("other_digest"))
+    return keyed.join(revisits, same, "left").select("page_id", "url", "html", "refers_to")
+
+
+def _full_path(spark: SparkSession, folder: str) -> str:
+    """``folder`` with the scheme of the file system that Spark would use for it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    full = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    return full.replace("file:/", "file:///", 1) if full.startswith("file:/") and not full.startswith("file://") else full
 
 
 def archive_pages(pages: DataFrame, folder: str | None = None) -> DataFrame:
     """Archive ``page_id, url, html`` below ``folder`` (by default a new shared one) and read everything back."""
-    folder = folder or run_folder(pages.sparkSession, "archives")
-    folder = folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
+    folder = _full_path(pages.sparkSession, folder or run_folder(pages.sparkSession, "archives"))
     return read_archives(normalise_archives(write_archives(link_revisits(pages), folder), folder), folder)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import rows_of, tables
@@ -114,3 +115,16 @@ def test_numbers_keep_their_spelling(spark):
     assert (found[1].title, found[1].cast, found[1].rating, found[1].release_year, found[1].corrupt) == ("7", "1E+2", "0.10", None, True)
     assert found[2].title == "1.5"
     assert found[3].title == "\n" * 20_000 and found[3].cast == "1.50"
+
+
+@pytest.mark.parametrize("broadcast_rows", [100, 0])
+def test_only_the_newest_ledger_version_suppresses(spark, broadcast_rows):
+    # Made-up ledger: chat 1 got text x, then y; chat 2 got y, then x; chat 3 got x only.
+    ledger = spark.createDataFrame(
+        [(1, "s1", "x", -1), (1, "s1", "y", 4), (2, "s1", "y", -1), (2, "s1", "x", 4), (3, "s1", "x", 2), (3, "s9", "x", 7)],
+        "chat_id long, show_id string, fingerprint string, version long")
+    ranked = spark.createDataFrame([("s1", "x", 0), ("s2", "z", 1)], "show_id string, fingerprint string, _rank long")
+    subscribers = spark.createDataFrame([(1,), (2,), (3,), (4,)], "chat_id long")
+    sent = notify.deliver(ranked, subscribers, ledger, broadcast_rows=broadcast_rows)
+    assert rows_of(sent.select("chat_id", "seq", "show_id").collect()) == [
+        (1, 1, "s1"), (1, 2, "s2"), (2, 1, "s2"), (3, 1, "s2"), (4, 1, "s1"), (4, 2, "s2")]

@@ -122,6 +122,12 @@ def open_runs(subscribers: DataFrame, n_rows: int, skipped: DataFrame | None, ru
                           (F.coalesce(following, end) - 1).cast("long").alias("_to"), "_skipped").filter("_from <= _to")
 
 
+def holding(entries: DataFrame) -> DataFrame:
+    """Entries of a ledger with a ``version`` that no later version replaces for their chat and title."""
+    newest = F.max("version").over(Window.partitionBy("chat_id", KEY))
+    return entries.withColumn("_newest", newest).where("version = _newest").drop("version", "_newest")
+
+
 def deliver(ranked: DataFrame, subscribers: DataFrame, ledger: DataFrame | None = None,
             broadcast_rows: int = BROADCAST_ROWS, broadcast_bytes: int = BROADCAST_TEXT_BYTES,
             n_subscribers: int | None = None) -> DataFrame:
@@ -131,16 +137,24 @@ def deliver(ranked: DataFrame, subscribers: DataFrame, ledger: DataFrame | None
     smaller pending rows. The messages are then counted out from the remaining
     runs of ranks, so the product is built once, already numbered, and meets the
     message texts in a single join.
+
+    The ledger may have a column ``version``; then only the newest entries of a chat
+    and title count, and they are looked up for the pending titles alone.
     """
     subs = subscribers.select("chat_id")
     texts = [F.octet_length(c) for c, kind in ranked.dtypes if kind == "string"]
     size = F.sum(sum((F.coalesce(t, F.lit(0)) for t in texts), F.lit(0)))
     n_rows, n_bytes = ranked.agg(F.count(F.lit(1)), F.coalesce(size, F.lit(0))).first()
     n_subs = subs.count() if n_subscribers is None else n_subscribers
+    versioned = ledger is not None and "version" in ledger.columns
     skipped = None
     if ledger is not None:
         narrow = ranked.select(KEY, "fingerprint", "_rank")
-        held = ledger.select("chat_id", KEY, "fingerprint")
+        held = ledger.select("chat_id", KEY, "fingerprint", *["version"] * versioned)
+        if versioned and n_rows <= broadcast_rows:
+            held = holding(held.join(F.broadcast(narrow.select(KEY)), KEY, "left_semi"))
+        elif versioned:
+            held = holding(with_likely(held, narrow, [KEY], n_rows).where("likely").drop("likely"))
         if n_rows <= broadcast_rows:
             sent = held.join(F.broadcast(narrow), [KEY, "fingerprint"])
         else:
@@ -203,17 +217,26 @@ def purge_tombstones(state: DataFrame, anyone_subscribed: bool) -> DataFrame:
     return state.filter(~F.col(FLAG).eqNullSafe(F.lit(DELETED)))
 
 
-def notify_cycle(state: DataFrame, subscribers: DataFrame, ledger: DataFrame,
-                 scratch: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """One notification cycle: ``(outbox, next_state, next_ledger)``.
+def send_pending(state: DataFrame, subscribers: DataFrame, ledger: DataFrame, scratch: str) -> tuple[DataFrame, DataFrame]:
+    """The messages of one notification cycle and the state after it: ``(outbox, next_state)``.
 
     The outbox has one row per message sent: chat id, per-chat sequence number,
     key, flag, text and fingerprint. The rendered pending rows are written to
-    ``scratch`` once. A suppressed delivery already holds its fingerprint in the
-    ledger, so the sent messages alone replace entries.
+    ``scratch`` once.
     """
     ranked = ranked_pending(fingerprints(render(state)), scratch)
     n_subs = subscribers.count()
     outbox = deliver(ranked, subscribers, ledger, n_subscribers=n_subs).select("chat_id", "seq", KEY, FLAG, "message", "fingerprint")
     anyone = n_subs > 0
-    return outbox, purge_tombstones(acknowledge(state, anyone), anyone), next_ledger(ledger, outbox)
+    return outbox, purge_tombstones(acknowledge(state, anyone), anyone)
+
+
+def notify_cycle(state: DataFrame, subscribers: DataFrame, ledger: DataFrame,
+                 scratch: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """One notification cycle: ``(outbox, next_state, next_ledger)``; see ``send_pending``.
+
+    A suppressed delivery already holds its fingerprint in the ledger, so the sent
+    messages alone replace entries.
+    """
+    outbox, after = send_pending(state, subscribers, ledger, scratch)
+    return outbox, after, next_ledger(ledger, outbox)

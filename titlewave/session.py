@@ -44,7 +44,8 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and read it back.
 
     Used to cut lineage at a stable point: the result no longer depends on
-    recomputing upstream shuffles, so a lost executor re-reads the files.
+    recomputing upstream shuffles, so a lost executor re-reads the files. The schema is
+    known, so no job has to read it from the files.
     """
     df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -54,7 +54,7 @@ class LiveBot:
             top = self.spark.read.parquet(path).agg(F.coalesce(F.max("seq"), F.lit(0))).first()[0]
             self.history_log.append([(0, path, top, None)])
         known = {r.snapshot_id for r in self.history_log.rows()}
-        for row in sorted(self.notifier.applied.rows(), key=lambda r: r.snapshot_id):
+        for row in self.notifier.applied.read().orderBy("snapshot_id").collect():
             if row.status != APPLIED or row.snapshot_id in known or not row.outbox:
                 continue
             last = max(r.last_seq for r in self.history_log.rows())

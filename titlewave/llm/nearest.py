@@ -24,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Vectors and queries in one block.
-VECTOR_BLOCK, QUERY_BLOCK = 16384, 512
+#: Vectors and queries in one block. A task measures so many queries of its block at a time.
+VECTOR_BLOCK, QUERY_BLOCK, QUERIES_AT_ONCE = 16384, 2048, 512
 #: Standard deviations that the error bound allows.
 BOUND = 2.0
 SEED = 11
@@ -74,6 +74,30 @@ def _pack(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
                 )
 
 
+def _search(k: int, asked: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, codes: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+    guess, off = bounds(queries, *codes)
+    guess[asked[:, None] == ids] = -np.inf
+    # the best guesses, measured exactly, set the score that all others must be able to reach
+    first = np.argpartition(-guess, min(k, len(ids)) - 1, 1)[:, :k]
+    every = np.repeat(np.arange(len(asked)), first.shape[1])
+    measured = np.einsum("ij,ij->i", queries[every], vectors[first.ravel()]).reshape(first.shape)
+    measured[np.isneginf(np.take_along_axis(guess, first, 1))] = -np.inf
+    least = (measured.min(1) - 1e-5 * np.abs(measured.min(1))).astype(np.float32)
+    off += guess
+    able = (off >= least[:, None]) & (guess > -np.inf)
+    found = []
+    for query, vector, few in zip(asked, queries, able):
+        some = np.flatnonzero(few)
+        scores = np.einsum("ij,j->i", vectors[some], vector)
+        if len(some) > k:
+            best = scores >= -np.partition(-scores, k - 1)[k - 1]
+            some, scores = some[best], scores[best]
+        order = np.lexsort((ids[some], -scores))[:k]
+        found.append((np.full(len(order), query), ids[some[order]], scores[order]))
+    columns = [pa.array(np.concatenate(column)) for column in zip(*found)]
+    return pa.RecordBatch.from_arrays(columns, ["query_id", "vec_id", "score"])
+
+
 def _nearest(k: int):
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,27 +108,10 @@ def _nearest(k: int):
                 queries = np.frombuffer(part["queries"]).reshape(-1, n)
                 vectors = np.frombuffer(part["vectors"]).reshape(-1, n)
                 bits = np.frombuffer(part["bits"], np.uint8).reshape(len(ids), -1)
-                guess, off = bounds(queries, bits, np.frombuffer(part["lengths"]), np.frombuffer(part["corrections"]))
-                guess[asked[:, None] == ids] = -np.inf
-                # the best guesses, measured exactly, set the score that all others must be able to reach
-                first = np.argpartition(-guess, min(k, len(ids)) - 1, 1)[:, :k]
-                every = np.repeat(np.arange(len(asked)), first.shape[1])
-                measured = np.einsum("ij,ij->i", queries[every], vectors[first.ravel()]).reshape(first.shape)
-                measured[np.isneginf(np.take_along_axis(guess, first, 1))] = -np.inf
-                least = (measured.min(1) - 1e-5 * np.abs(measured.min(1))).astype(np.float32)
-                off += guess
-                able = (off >= least[:, None]) & (guess > -np.inf)
-                found = []
-                for query, vector, few in zip(asked, queries, able):
-                    some = np.flatnonzero(few)
-                    scores = np.einsum("ij,j->i", vectors[some], vector)
-                    if len(some) > k:
-                        best = scores >= -np.partition(-scores, k - 1)[k - 1]
-                        some, scores = some[best], scores[best]
-                    order = np.lexsort((ids[some], -scores))[:k]
-                    found.append((np.full(len(order), query), ids[some[order]], scores[order]))
-                columns = [pa.array(np.concatenate(column)) for column in zip(*found)]
-                yield pa.RecordBatch.from_arrays(columns, ["query_id", "vec_id", "score"])
+                codes = (bits, np.frombuffer(part["lengths"]), np.frombuffer(part["corrections"]))
+                for start in range(0, len(asked), QUERIES_AT_ONCE):
+                    some = slice(start, start + QUERIES_AT_ONCE)
+                    yield _search(k, asked[some], queries[some], ids, vectors, codes)
 
     return search
 
@@ -133,7 +140,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFr
     held = blocks(usable, vector_parts, VECTOR_BLOCK).withColumn(
         "query_block", F.explode(F.sequence(F.lit(0), F.lit(query_parts - 1)))
     )
-    pairs = asked.join(held, ["dims", "query_block", "block"])
+    # Spark takes the repeated blocks for as small as they were before, and would gather them to broadcast them.
+    pairs = asked.hint("merge").join(held, ["dims", "query_block", "block"])
     found = pairs.mapInArrow(_nearest(k), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -128,3 +130,12 @@ def test_only_the_newest_ledger_version_suppresses(spark, broadcast_rows):
     sent = notify.deliver(ranked, subscribers, ledger, broadcast_rows=broadcast_rows)
     assert rows_of(sent.select("chat_id", "seq", "show_id").collect()) == [
         (1, 1, "s1"), (1, 2, "s2"), (2, 1, "s2"), (3, 1, "s2"), (4, 1, "s1"), (4, 2, "s2")]
+
+
+def test_deliveries_are_never_gathered_to_broadcast_them(spark, tmp_path):
+    rows = spark.range(200).select(F.concat(F.lit("s"), "id").alias("show_id"), F.lit("updated").alias("logg"))
+    ranked = notify.ranked_pending(rows, str(tmp_path / "ranked"))
+    sent = notify.deliver(ranked, spark.range(1, 4).withColumnRenamed("id", "chat_id"), broadcast_rows=10)
+    found = sorted((r.chat_id, r.seq, r.show_id) for r in sent.collect())
+    assert found == [(c, n + 1, k) for c in (1, 2, 3) for n, k in enumerate(sorted(f"s{i}" for i in range(200)))]
+    assert re.search(r"\w+Join\b", _plan(sent)).group() == "SortMergeJoin"

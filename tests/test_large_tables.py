@@ -139,3 +139,14 @@ def test_deliveries_are_never_gathered_to_broadcast_them(spark, tmp_path):
     found = sorted((r.chat_id, r.seq, r.show_id) for r in sent.collect())
     assert found == [(c, n + 1, k) for c in (1, 2, 3) for n, k in enumerate(sorted(f"s{i}" for i in range(200)))]
     assert re.search(r"\w+Join\b", _plan(sent)).group() == "SortMergeJoin"
+
+
+@pytest.mark.parametrize("broadcast_rows", [100, 0])
+def test_many_deliveries_are_screened_by_the_ledger(spark, broadcast_rows):
+    ledger = spark.createDataFrame([(1, "s5", "old"), (1, "t1", "kept"), (9000, "s5", "kept")], "chat_id long, show_id string, fingerprint string")
+    sent = spark.range(8000).select(F.col("id").alias("chat_id"), F.lit("s5").alias("show_id"), F.lit("new").alias("fingerprint"))
+    after = notify.next_ledger(ledger, sent, 1, broadcast_rows).select(*ledger.columns)
+    assert rows_of(after.where("fingerprint != 'new' or chat_id = 1").collect()) == [
+        (1, "s5", "new"), (1, "t1", "kept"), (9000, "s5", "kept")]
+    assert after.count() == 8002
+    assert re.search(r"SortMergeJoin .*LeftAnti", _plan(after))

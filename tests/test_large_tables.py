@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import rows_of, tables
-from titlewave.operators import catalog, diff, notify
+from titlewave.operators import catalog, diff, messages, notify
 from titlewave.operators.membership import with_likely
 from titlewave.plans import common
 from titlewave.sources import feed as feed_src
@@ -150,3 +151,11 @@ def test_many_deliveries_are_screened_by_the_ledger(spark, broadcast_rows):
         (1, "s5", "new"), (1, "t1", "kept"), (9000, "s5", "kept")]
     assert after.count() == 8002
     assert re.search(r"SortMergeJoin .*LeftAnti", _plan(after))
+
+
+def test_history_numbers_messages_without_moving_their_texts(spark, tmp_path):
+    log = spark.sql("select 7L seq, timestamp'2026-01-01' sent_at, 5L chat_id, 's1' show_id, 'm' message")
+    outbox = spark.createDataFrame([(9, 1, "s1", "c"), (2, 2, "s2", "b"), (2, 1, "s1", "a")], "chat_id long, seq int, show_id string, message string")
+    longer = messages.append_sent(log, outbox, dt.datetime(2026, 1, 2), str(tmp_path / "numbered"))
+    assert [(r.seq, r.message) for r in longer.orderBy("seq").collect()] == [(7, "m"), (8, "a"), (9, "b"), (10, "c")]
+    assert "message" not in spark.read.parquet(str(tmp_path / "numbered")).columns

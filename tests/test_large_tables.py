@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import rows_of, tables
-from titlewave.operators import catalog, diff, messages, notify
+from titlewave.operators import catalog, diff, history, messages, notify
 from titlewave.operators.membership import with_likely
 from titlewave.plans import common
 from titlewave.sources import feed as feed_src
@@ -159,3 +159,17 @@ def test_history_numbers_messages_without_moving_their_texts(spark, tmp_path):
     longer = messages.append_sent(log, outbox, dt.datetime(2026, 1, 2), str(tmp_path / "numbered"))
     assert [(r.seq, r.message) for r in longer.orderBy("seq").collect()] == [(7, "m"), (8, "a"), (9, "b"), (10, "c")]
     assert "message" not in spark.read.parquet(str(tmp_path / "numbered")).columns
+
+
+def test_change_log_never_sends_a_whole_snapshot_to_one_task(spark):
+    columns = ", ".join(f"cast(null as {kind}) {name}" for name, kind in common.typed_state(spark, tables(FOLDER)).dtypes if name != "show_id")
+    titles = spark.sql(f"select id div 2 + 1 snapshot_id, concat('s', id) show_id, {columns} from range(6)")
+    state = titles.where("snapshot_id = 1").drop("snapshot_id")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        log = history.change_log(state, titles)
+        assert rows_of(log.groupBy("snapshot_id", "logg").count().collect()) == [
+            (2, "deleted", 2), (2, "new data", 2), (3, "deleted", 2), (3, "new data", 2)]
+        assert not re.search(r"SortMergeJoin \[snapshot_id#\d+L?\]", _plan(log))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from tests.conftest import rows_of, tables
 from titlewave.operators import catalog, diff, history, messages, notify
 from titlewave.operators.membership import with_likely
-from titlewave.plans import common
+from titlewave.plans import common, feed_jobs
 from titlewave.sources import feed as feed_src
 from titlewave.sources.bucketed import BucketedStates
 from titlewave.streaming import jobs, reconcile
 
 FOLDER = "sf0.001"
+COUNTS = ["snapshot_id", "n_messages", "n_records", "n_rejects", "n_keys"]
 
 
 def _plan(df) -> str:
@@ -173,3 +174,15 @@ def test_change_log_never_sends_a_whole_snapshot_to_one_task(spark):
         assert not re.search(r"SortMergeJoin \[snapshot_id#\d+L?\]", _plan(log))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_staging_never_holds_a_batch_in_memory(spark, tmp_path, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("a batch can be larger than memory")
+
+    monkeypatch.setattr(type(spark.range(0)), "persist", refuse)
+    rec = jobs.reconciler(spark, tables(FOLDER), str(tmp_path / "run"))
+    rec._ensure_initial()
+    rec._stage(common.raw_feed(spark, tables(FOLDER)), 0)
+    expected = rows_of(feed_jobs.feed_batch_counts(spark, tables(FOLDER)).select(*COUNTS).collect())
+    assert rows_of(rec.counts().select(*COUNTS).collect()) == expected

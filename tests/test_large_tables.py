@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.conftest import rows_of, tables
 from titlewave.operators import catalog, diff, history, messages, notify
 from titlewave.operators.membership import with_likely
+from titlewave.operators.ordered import running_sum
 from titlewave.plans import common, feed_jobs
 from titlewave.sources import feed as feed_src
 from titlewave.sources.bucketed import BucketedStates
@@ -186,3 +187,19 @@ def test_staging_never_holds_a_batch_in_memory(spark, tmp_path, monkeypatch):
     rec._stage(common.raw_feed(spark, tables(FOLDER)), 0)
     expected = rows_of(feed_jobs.feed_batch_counts(spark, tables(FOLDER)).select(*COUNTS).collect())
     assert rows_of(rec.counts().select(*COUNTS).collect()) == expected
+
+
+def test_runs_of_many_pending_rows_need_few_summaries(spark, monkeypatch):
+    scanned = []
+    monkeypatch.setattr(notify, "running_sum", lambda rows, keys, order, bucket, *rest: (
+        scanned.append(rows.select("chat_id", bucket).distinct()), running_sum(rows, keys, order, bucket, *rest))[1])
+    n_rows, chats = 70_000, spark.range(1, 3).withColumnRenamed("id", "chat_id")
+    left_out = {(1, 0), (1, 63), (1, 64), (1, 65_535), (1, 65_536), (2, 69_999)}
+    found = notify.open_runs(chats, n_rows, spark.createDataFrame(sorted(left_out), "chat_id long, _rank long")).collect()
+    # One summary for each chat and bucket goes through the driver.
+    assert scanned[0].count() == 4
+    sent = {(r.chat_id, rank): r["_skipped"] for r in found for rank in range(r["_from"], r["_to"] + 1)}
+    assert len(sent) == 2 * n_rows - len(left_out) and not left_out & set(sent)
+    assert [sent[1, rank] for rank in (1, 62, 65, 65_534, 65_537, 69_999)] == [1, 1, 3, 3, 5, 5]
+    assert sent[2, 69_998] == 0
+    assert all(r["_from"] // notify.RUN_ROWS == r["_to"] // notify.RUN_ROWS for r in found)

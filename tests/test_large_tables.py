@@ -203,3 +203,14 @@ def test_runs_of_many_pending_rows_need_few_summaries(spark, monkeypatch):
     assert [sent[1, rank] for rank in (1, 62, 65, 65_534, 65_537, 69_999)] == [1, 1, 3, 3, 5, 5]
     assert sent[2, 69_998] == 0
     assert all(r["_from"] // notify.RUN_ROWS == r["_to"] // notify.RUN_ROWS for r in found)
+
+
+def test_long_texts_are_not_broadcast(spark):
+    chats = spark.range(1, 3).withColumnRenamed("id", "chat_id")
+    ranked = spark.range(400).select(F.col("id").alias("_rank"), F.concat(F.lit("s"), "id").alias("show_id"),
+                                     F.repeat(F.lit("text "), 10_000).alias("message"))
+    for rows, shuffled in ((ranked, True), (ranked.where("_rank < 200"), False)):
+        sent = notify.deliver(rows, chats)
+        assert ("SortMergeJoin [_block" in _plan(sent)) == shuffled
+        found = sent.select("chat_id", "seq", "show_id", F.length("message")).collect()
+        assert rows_of(found) == rows_of((c, n + 1, f"s{n}", 50_000) for c in (1, 2) for n in range(rows.count()))
